@@ -89,7 +89,12 @@ class WatchlistJoin:
         return choice
 
     def right_side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.broadcast else df
+        """``df`` marked for a broadcast join, or for a sort-merge join when it was found too big.
+
+        The merge hint keeps the optimizer from broadcasting a side whose measured size exceeds
+        the budget on the strength of a smaller file-size estimate.
+        """
+        return F.broadcast(df) if self.broadcast else df.hint("merge")
 
 
 def resolve_join(watchlist: DataFrame, join: WatchlistJoin | bool | None) -> WatchlistJoin:
@@ -152,7 +157,7 @@ def count_matches(
         .groupBy(*_unique(KEYS + by))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    joined = per_key.join(watchlist_pairs(watchlist), KEYS)
+    joined = per_key.join(plan.right_side(watchlist_pairs(watchlist)), KEYS)
     return joined.groupBy(*by).agg(
         F.coalesce(F.sum(F.col("_n") * F.col("n_listed")), F.lit(0)).cast("long").alias("count")
     )
@@ -174,7 +179,7 @@ def hits_by_pair(
     if plan.broadcast:
         txns = txns.join(F.broadcast(watchlist_keys(watchlist)), KEYS, "left_semi")
     per_pair = txns.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_txns"))
-    return per_pair.join(pairs, KEYS).select(*KEYS, "n_txns", "n_listed")
+    return per_pair.join(plan.right_side(pairs), KEYS).select(*KEYS, "n_txns", "n_listed")
 
 
 def matched_distinct(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators.export import byte_total, masked_export, masked_projection, preview, show_preview
+from cardsieve.operators.export import byte_total, masked_export, masked_projection, show_preview
 from cardsieve.operators.labels import sanitize
 from cardsieve.operators.matching import match_watchlist
 from cardsieve.plans.sql import MASK_EXPR, MATCHES_CTE
@@ -54,9 +54,7 @@ SELECT CAST(coalesce(sum(num_of_bytes), 0) AS BIGINT) AS total_bytes FROM p
 
 def preview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty masked export rows in a fixed order, shown to the operator; never a raw card."""
-    projection = masked_projection(_matches(spark, tables_dir))
-    show_preview(projection, 20)
-    return preview(projection, 20)
+    return show_preview(masked_projection(_matches(spark, tables_dir)), 20)
 
 
 PREVIEW_SQL = f"""
