@@ -7,10 +7,17 @@ multiply, exactly as an inner join does; ``dedupe=True`` counts each transaction
 Join strategy. The watchlist is usually far smaller than the transactions, but it grows with
 them, so it is broadcast only after its size has been measured against the session's broadcast
 budget (``spark.sql.autoBroadcastJoinThreshold``). A broadcast join never shuffles the
-transactions, so a hot card cannot pile up in one task. Beyond the budget the join is a
-shuffle join: row-level matches rely on adaptive execution to split skewed partitions, and the
-counting reports pre-aggregate the transactions by key before the shuffle, so a key holding a
-third of all rows becomes a handful of rows.
+transactions, so a hot card cannot pile up in one task.
+
+Beyond the budget the join is a shuffle join, and hot keys are split off first. The
+transactions are counted per (card, IP) with a map-side partial aggregate, and the keys holding
+more than ``hot_key_rows`` rows (at most ``max_hot_keys`` of them, so their list has a proven
+size bound) are joined against a broadcast of their watchlist pairs, in place. Every other row
+goes through a sort-merge join against the watchlist pairs aggregated to one row each, so no
+reducer receives a hot key from either side; keys beyond the list stay exact in that join and
+adaptive execution splits any partition that is still skewed. The counting reports
+pre-aggregate the transactions per key and group before any shuffle, so a key holding a third
+of all rows becomes a handful of rows.
 """
 
 from __future__ import annotations
@@ -66,6 +73,10 @@ class WatchlistJoin:
     broadcast: bool
     rows: int | None = None
     estimated_bytes: int | None = None
+    # Shuffle path: transaction rows per key above which the key is joined apart, and the
+    # most such keys handled that way (their list is fetched and broadcast).
+    hot_key_rows: int = 2_000_000
+    max_hot_keys: int = 100_000
 
     @classmethod
     def measure(cls, watchlist: DataFrame, budget_bytes: int | None = None) -> WatchlistJoin:
@@ -119,9 +130,56 @@ def match_watchlist(
     No watchlist column is carried over: the transaction's own state is kept.
     """
     plan = resolve_join(watchlist, join)
-    keys = plan.right_side(watchlist_keys(watchlist))
-    joined = transactions.join(keys, KEYS, "left_semi" if dedupe else "inner")
-    return joined.select(*transactions.columns)
+    if plan.broadcast:
+        keys = plan.right_side(watchlist_keys(watchlist))
+        joined = transactions.join(keys, KEYS, "left_semi" if dedupe else "inner")
+        return joined.select(*transactions.columns)
+    return _split_hot_keys_join(transactions, watchlist, dedupe, plan)
+
+
+def _repeat_by_listing(joined: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
+    """One row per listing of the pair (``n_listed`` copies), or one row when deduplicating."""
+    if dedupe:
+        return joined.select(*columns)
+    return joined.select(*columns, F.explode(F.sequence(F.lit(1), F.col("n_listed"))).alias("_copy")).select(
+        *columns
+    )
+
+
+def hot_keys(transactions: DataFrame, min_rows: int, max_keys: int) -> list[tuple[str, str]]:
+    """The (card, IP) keys holding more than ``min_rows`` transaction rows, busiest first.
+
+    Counting is a map-side partial aggregate, so a hot key costs one row per task before the
+    shuffle. At most ``max_keys`` keys are fetched, which bounds what reaches the driver.
+    """
+    counts = (
+        transactions.select(*KEYS)
+        .where(F.col(CARD).isNotNull() & F.col(IP).isNotNull())
+        .groupBy(*KEYS)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > min_rows)
+    )
+    top = counts.orderBy(F.col("n").desc(), *KEYS).limit(max_keys).collect()
+    return [(r[CARD], r[IP]) for r in top]
+
+
+def _split_hot_keys_join(
+    transactions: DataFrame, watchlist: DataFrame, dedupe: bool, plan: WatchlistJoin
+) -> DataFrame:
+    spark = transactions.sparkSession
+    columns = list(transactions.columns)
+    pairs = watchlist_pairs(watchlist)
+    hot = hot_keys(transactions, plan.hot_key_rows, plan.max_hot_keys)
+    if not hot:
+        cold = transactions.join(pairs.hint("merge"), KEYS)
+        return _repeat_by_listing(cold, columns, dedupe)
+    hot_df = spark.createDataFrame(hot, f"{CARD} string, {IP} string")
+    hot_pairs = pairs.join(F.broadcast(hot_df), KEYS, "left_semi")
+    hot_part = transactions.join(F.broadcast(hot_pairs), KEYS)
+    cold_part = transactions.join(F.broadcast(hot_df), KEYS, "left_anti").join(pairs.hint("merge"), KEYS)
+    return _repeat_by_listing(hot_part, columns, dedupe).unionByName(
+        _repeat_by_listing(cold_part, columns, dedupe)
+    )
 
 
 def _unique(names: Sequence[str]) -> list[str]:
