@@ -5,8 +5,9 @@ longest prefix that starts the card number; cards no prefix fits get NULL. Nothi
 or validated: there is no length, digit or check-digit test, so ``'4abc'`` is a visa card and
 ``' 4000'`` (leading space) is unrecognised.
 
-The rules compile into one ``CASE WHEN`` over ``startswith`` tests, longest prefix first, so
-labelling stays inside whole-stage code generation and never leaves the JVM.
+The rules compile into one ``CASE WHEN`` that dispatches on the card's first character and then
+runs ``startswith`` tests, longest prefix first, so labelling stays inside whole-stage code
+generation and never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -85,9 +86,30 @@ def card_vendor(
     if not pairs:
         return F.lit(None).cast("string")
     ordered = sorted(pairs, key=lambda rule: -_fixed_length(rule[0], wildcards))
+    if any(_may_start_anywhere(prefix, wildcards) for prefix, _ in ordered):
+        return _first_fit(card_col, ordered, wildcards)
+    # Dispatch on the first character: a card is tested only against the rules that can fit it,
+    # longest first, instead of walking the whole rule list.
+    by_first: dict[str, list[tuple[str, str]]] = {}
+    for prefix, vendor in ordered:
+        by_first.setdefault(prefix[0], []).append((prefix, vendor))
+    expr = None
+    for ch, group in by_first.items():
+        cond, value = card_col.startswith(ch), _first_fit(card_col, group, wildcards)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr.otherwise(F.lit(None).cast("string"))
+
+
+def _may_start_anywhere(prefix: str, wildcards: bool) -> bool:
+    """Whether a rule can fit cards with different first characters."""
+    return prefix == "" or (wildcards and prefix[0] in "#%")
+
+
+def _first_fit(card: Column, ordered: list[tuple[str, str]], wildcards: bool) -> Column:
+    """The vendor of the first rule in ``ordered`` that fits ``card``, else NULL."""
     expr = None
     for prefix, vendor in ordered:
-        cond = _match(card_col, prefix, wildcards)
+        cond = _match(card, prefix, wildcards)
         expr = F.when(cond, F.lit(vendor)) if expr is None else expr.when(cond, F.lit(vendor))
     return expr.otherwise(F.lit(None).cast("string"))
 
