@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own scratch folder serves.
+        local = tempfile.mkdtemp(prefix="cardsieve-")
+        spark.sparkContext.setCheckpointDir(local)
+        return local
     raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job output")
 
 

@@ -35,6 +35,7 @@ EXACT = [
     (ingest.scan_transactions, ingest.SCANNED_TRANSACTIONS_SQL),
     (ingest.scan_watchlist, ingest.FEED_ROWS_SQL),
     (ingest.validate_watchlist_lines, ingest.INVALID_FEED_LINES_SQL),
+    (ingest.redelivered_transaction_files, ingest.REDELIVERED_FILES_SQL),
     (outputs.quarantine_transaction_lines_query, ingest.QUARANTINED_LINES_SQL),
     (outputs.write_matches_csv, outputs.WRITTEN_MATCHES_SQL),
     (outputs.write_state_report_csv, outputs.WRITTEN_STATE_REPORT_SQL),
