@@ -130,10 +130,14 @@ def match_watchlist(
     No watchlist column is carried over: the transaction's own state is kept.
     """
     plan = resolve_join(watchlist, join)
+    how = "left_semi" if dedupe else "inner"
     if plan.broadcast:
-        keys = plan.right_side(watchlist_keys(watchlist))
-        joined = transactions.join(keys, KEYS, "left_semi" if dedupe else "inner")
+        joined = transactions.join(plan.right_side(watchlist_keys(watchlist)), KEYS, how)
         return joined.select(*transactions.columns)
+    if transactions.isStreaming:
+        # Hot keys cannot be fetched from a stream up front; each micro-batch is a plain
+        # shuffle join, whose skewed partitions adaptive execution splits.
+        return transactions.join(watchlist_keys(watchlist), KEYS, how).select(*transactions.columns)
     return _split_hot_keys_join(transactions, watchlist, dedupe, plan)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cardsieve.operators.labels import sanitize
 from cardsieve.operators.matching import count_matches, match_watchlist
 from cardsieve.sources.landed import read_transactions
@@ -42,30 +44,32 @@ def _run(query):
     assert query.exception() is None
 
 
-def test_screening_stream_resumes_exactly_once(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffle"])
+def test_screening_stream_resumes_exactly_once(spark, tmp_path, broadcast):
     landing, watchlist = tmp_path / "landing", spark.createDataFrame(WATCHLIST, WATCHLIST_SCHEMA)
     paths = [str(tmp_path / p) for p in ("matches", "quarantine", "checkpoint")]
     _land(landing, WAVE_ONE)
-    _run(start_screening_stream(spark, str(landing), watchlist, *paths, max_files_per_trigger=1))
+    _run(start_screening_stream(spark, str(landing), watchlist, *paths, join=broadcast, max_files_per_trigger=1))
     first = read_stream_matches(spark, paths[0]).count()
     assert first == 4
     _land(landing, WAVE_TWO)
-    _run(start_screening_stream(spark, str(landing), watchlist, *paths))
-    _run(start_screening_stream(spark, str(landing), watchlist, *paths))  # nothing new: no change
+    _run(start_screening_stream(spark, str(landing), watchlist, *paths, join=broadcast))
+    _run(start_screening_stream(spark, str(landing), watchlist, *paths, join=broadcast))  # nothing new
     batch = match_watchlist(sanitize(read_transactions(spark, str(landing), on_malformed="drop")), watchlist)
     assert rows_of(read_stream_matches(spark, paths[0])) == rows_of(batch)
     quarantined = read_stream_quarantine(spark, paths[1]).select("line_no", "value", "n_fields").collect()
     assert bag(quarantined) == bag([(2, "340000000000009,10.0.0.2\r", 2), (2, "", 1)])
 
 
-def test_count_stream_resumes(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffle"])
+def test_count_stream_resumes(spark, tmp_path, broadcast):
     landing, watchlist = tmp_path / "landing", spark.createDataFrame(WATCHLIST, WATCHLIST_SCHEMA)
     counts, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
     _land(landing, WAVE_ONE)
-    _run(start_match_count_stream(spark, str(landing), watchlist, ["state"], counts, checkpoint))
+    _run(start_match_count_stream(spark, str(landing), watchlist, ["state"], counts, checkpoint, join=broadcast))
     assert dict(read_stream_counts(spark, counts, ["state"]).collect()) == {"CA": 2, "TX": 2}
     _land(landing, WAVE_TWO)
-    _run(start_match_count_stream(spark, str(landing), watchlist, ["state"], counts, checkpoint))
+    _run(start_match_count_stream(spark, str(landing), watchlist, ["state"], counts, checkpoint, join=broadcast))
     transactions = sanitize(read_transactions(spark, str(landing), on_malformed="drop"))
     expected = rows_of(count_matches(transactions, watchlist, by=["state"]))
     assert rows_of(read_stream_counts(spark, counts, ["state"])) == expected
