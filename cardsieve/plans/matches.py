@@ -168,9 +168,9 @@ FROM per_card ORDER BY count DESC, credit_card_number LIMIT 20
 
 
 def approx_distinct_fraud_cards_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct matched cards per state (HyperLogLog++, about 1% standard error)."""
+    """Estimated distinct matched cards per state (HyperLogLog sketches, under 1% standard error)."""
     sanitized, watchlist = _inputs(spark, tables_dir)
-    return approx_distinct_cards_by_state(sanitized, watchlist, rsd=0.01)
+    return approx_distinct_cards_by_state(sanitized, watchlist, lg_config_k=14)
 
 
 # The exact figures the estimate approximates (the estimate must stay within 5% of them).
