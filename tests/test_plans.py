@@ -1,5 +1,7 @@
 """Physical plans: native expressions only, pushed-down scans, and the intended join shapes."""
 
+# Card numbers, IP addresses, file names and credentials in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import os
@@ -46,3 +48,21 @@ def test_shuffle_counts_pre_aggregate_before_the_exchange(tables):
     physical = df._jdf.queryExecution().sparkPlan().toString()
     # Partial aggregates sit directly on the scans, below every shuffle.
     assert physical.count("HashAggregate") >= 4
+
+
+def test_hot_key_split_plan(spark):
+    from pyspark.sql import functions as F
+
+    from cardsieve.operators.matching import WatchlistJoin
+
+    txns = spark.range(2000).select(
+        F.lit("4000").alias("credit_card_number"),
+        (F.col("id") % 2).cast("string").alias("ipv4"),
+        F.lit("CA").alias("state"),
+    )
+    watchlist = spark.createDataFrame([("4000", "0", None), ("4000", "1", None)], "credit_card_number string, ipv4 string, status string")
+    split = match_watchlist(txns, watchlist, join=WatchlistJoin(broadcast=False, hot_key_rows=500))
+    plan = _plan(split)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert split.count() == 2000

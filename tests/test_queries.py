@@ -1,5 +1,7 @@
 """Each query over the stored tables, compared with its reference SQL run by DuckDB."""
 
+# Card numbers, IP addresses, file names and credentials in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import os

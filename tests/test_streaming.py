@@ -1,5 +1,7 @@
 """Streaming screening over landed files: restarts neither lose nor repeat a file."""
 
+# Card numbers, IP addresses, file names and credentials in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import pytest

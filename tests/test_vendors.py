@@ -1,5 +1,7 @@
 """Vendor labelling, sanitizing and rejection."""
 
+# Card numbers, IP addresses, file names and credentials in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import pytest
