@@ -261,3 +261,39 @@ def matched_distinct(
     if not plan.broadcast:
         slim = slim.where(F.col(CARD).isNotNull() & F.col(IP).isNotNull()).distinct()
     return slim.join(plan.right_side(watchlist_keys(watchlist)), KEYS, "left_semi").select(*columns)
+
+
+def flagged_share(
+    transactions: DataFrame,
+    watchlist: DataFrame,
+    by: Sequence[str],
+    join: WatchlistJoin | bool | None = None,
+) -> DataFrame:
+    """Per ``by`` group: ``n_txns`` transactions, ``n_flagged`` of them listed, and their share.
+
+    A transaction is flagged when its (card, IP) pair is listed at least once, so the share
+    lies between 0 and 1 however often a pair is listed. Groups without any flagged
+    transaction are kept with 0. Broadcast watchlists are left-joined in place; otherwise the
+    transactions are pre-aggregated per key and group before they meet the distinct pairs.
+    """
+    plan = resolve_join(watchlist, join)
+    by = list(by)
+    pairs = watchlist_pairs(watchlist).select(*KEYS, F.lit(1).alias("_listed"))
+    if plan.broadcast:
+        marked = transactions.select(*_unique(KEYS + by)).join(F.broadcast(pairs), KEYS, "left")
+        counted = marked.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n_txns"), F.count("_listed").alias("n_flagged")
+        )
+    else:
+        per_key = transactions.groupBy(*_unique(KEYS + by)).agg(F.count(F.lit(1)).alias("_n"))
+        marked = per_key.join(pairs.hint("merge"), KEYS, "left")
+        counted = marked.groupBy(*by).agg(
+            F.sum("_n").alias("n_txns"),
+            F.coalesce(F.sum(F.when(F.col("_listed").isNotNull(), F.col("_n"))), F.lit(0)).alias("n_flagged"),
+        )
+    return counted.select(
+        *by,
+        F.col("n_txns").cast("long"),
+        F.col("n_flagged").cast("long"),
+        (F.col("n_flagged") / F.col("n_txns")).cast("double").alias("flagged_share"),
+    )

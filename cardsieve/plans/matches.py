@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.vendors import rules_from_table
 from cardsieve.operators.labels import sanitize
-from cardsieve.operators.matching import count_matches, hits_by_pair, match_watchlist
+from cardsieve.operators.matching import count_matches, flagged_share, hits_by_pair, match_watchlist
 from cardsieve.operators.reports import (
     approx_distinct_cards_by_state,
     duplicate_pairs,
@@ -177,3 +177,27 @@ def approx_distinct_fraud_cards_by_state(spark: SparkSession, tables_dir: str) -
 EXACT_DISTINCT_CARDS_BY_STATE_SQL = (
     f"WITH {MATCHES_CTE} SELECT state, count(DISTINCT credit_card_number) AS cards FROM matches GROUP BY state"
 )
+
+
+def match_rate_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card vendor: sanitized transactions, how many are listed, and that share.
+
+    Shows which card networks are most exposed to compromised cards, next to their volume.
+    """
+    sanitized, watchlist = _inputs(spark, tables_dir)
+    return flagged_share(sanitized, watchlist, by=[VENDOR])
+
+
+MATCH_RATE_BY_VENDOR_SQL = f"""
+WITH sanitized AS (
+    SELECT credit_card_number, ipv4, {DEFAULT_VENDOR_CASE} AS vendor FROM card_txns
+), pairs AS (
+    SELECT DISTINCT credit_card_number, ipv4 FROM watchlist
+    WHERE credit_card_number IS NOT NULL AND ipv4 IS NOT NULL
+)
+SELECT t.vendor, count(*) AS n_txns, count(p.ipv4) AS n_flagged,
+       CAST(count(p.ipv4) AS DOUBLE) / count(*) AS flagged_share
+FROM sanitized t LEFT JOIN pairs p ON t.credit_card_number = p.credit_card_number AND t.ipv4 = p.ipv4
+WHERE t.vendor IS NOT NULL
+GROUP BY t.vendor
+"""
