@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.vendors import card_vendor
+from cardsieve.operators.matching import broadcast_budget
 from cardsieve.schemas import CARD, VENDOR
 
 
@@ -54,3 +55,59 @@ def card_vendors(
     aggregate collapses a hot card before the shuffle) and labelled once each.
     """
     return transactions.select(CARD).distinct().withColumn(VENDOR, card_vendor(CARD, rules, wildcards))
+
+
+# Rule tables up to this size are compiled into one expression; larger ones are joined.
+COMPILE_RULES_UP_TO = 256
+
+
+def with_vendor_from_table(
+    transactions: DataFrame,
+    rules: DataFrame,
+    compile_up_to: int = COMPILE_RULES_UP_TO,
+    broadcast_budget_bytes: int | None = None,
+) -> DataFrame:
+    """Append ``vendor`` from a ``prefix, vendor`` rule table; the longest fitting prefix wins.
+
+    Small tables are fetched (at most ``compile_up_to + 1`` rows reach the driver) and compiled
+    into one expression. Larger tables, such as issuer BIN tables with hundreds of thousands of
+    prefixes, are never fetched: the card's first ``L`` characters are equi-joined with the
+    rules of length ``L``, one left join per distinct prefix length, longest first. Each level
+    is broadcast when its measured size fits the budget and shuffle-joined otherwise, so no
+    cap applies to the number of rules. A prefix listed twice keeps its smallest vendor label.
+    """
+    clean = rules.select("prefix", "vendor").where(F.col("prefix").isNotNull())
+    head = clean.limit(compile_up_to + 1).collect()
+    if len(head) <= compile_up_to:
+        return with_vendor(transactions, [(r["prefix"], r["vendor"]) for r in head])
+    unique = clean.groupBy("prefix").agg(F.min("vendor").alias("vendor"))
+    lengths = sorted(
+        (r[0] for r in unique.select(F.length("prefix")).distinct().collect() if r[0] is not None), reverse=True
+    )
+    budget = broadcast_budget(transactions.sparkSession) if broadcast_budget_bytes is None else broadcast_budget_bytes
+    labelled = transactions
+    vendor_cols = []
+    for n in lengths:
+        level = unique.where(F.length("prefix") == n).select(
+            F.col("prefix").alias(f"_prefix_{n}"), F.col("vendor").alias(f"_vendor_{n}")
+        )
+        stats = level.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.octet_length(f"_prefix_{n}") + F.octet_length(f"_vendor_{n}")), F.lit(0)).alias("b"),
+        ).first()
+        level_bytes = int(stats["b"]) + 48 * int(stats["rows"])
+        right = F.broadcast(level) if 0 < level_bytes <= budget else level
+        labelled = labelled.join(right, F.left(F.col(CARD), F.lit(n)) == F.col(f"_prefix_{n}"), "left")
+        vendor_cols.append(f"_vendor_{n}")
+    vendor = F.coalesce(*[F.col(c) for c in vendor_cols]) if vendor_cols else F.lit(None).cast("string")
+    return labelled.select(*transactions.columns, vendor.alias(VENDOR))
+
+
+def sanitize_with_table(transactions: DataFrame, rules: DataFrame, **options) -> DataFrame:
+    """:func:`sanitize` with vendors from a rule table (see :func:`with_vendor_from_table`)."""
+    return with_vendor_from_table(transactions, rules, **options).where(F.col(VENDOR).isNotNull())
+
+
+def card_vendors_from_table(transactions: DataFrame, rules: DataFrame, **options) -> DataFrame:
+    """One row per distinct card number with its vendor from a rule table (NULL when none fits)."""
+    return with_vendor_from_table(transactions.select(CARD).distinct(), rules, **options)

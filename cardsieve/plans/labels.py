@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.masking import mask_card
-from cardsieve.functions.vendors import rules_from_table
-from cardsieve.operators.labels import card_vendors, rejected, sanitize
+from cardsieve.operators.labels import card_vendors, card_vendors_from_table, rejected, sanitize
 from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, MASK_EXPR, WILDCARD_VENDOR_CASE
 from cardsieve.schemas import CARD, MASKED
 from cardsieve.sources.tables import read_table
@@ -36,8 +35,8 @@ CARD_VENDORS_WILDCARD_SQL = (
 
 def classify_vendor_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct card number with its vendor under the stored rule table (longest prefix wins)."""
-    rules = rules_from_table(read_table(spark, tables_dir, "prefix_rules"))
-    return card_vendors(read_table(spark, tables_dir, "card_txns"), rules=rules)
+    rules = read_table(spark, tables_dir, "prefix_rules")
+    return card_vendors_from_table(read_table(spark, tables_dir, "card_txns"), rules)
 
 
 CARD_VENDORS_CUSTOM_SQL = """

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.functions.vendors import rules_from_table
-from cardsieve.operators.labels import sanitize
+from cardsieve.operators.labels import sanitize, sanitize_with_table
 from cardsieve.operators.matching import count_matches, flagged_share, hits_by_pair, match_watchlist
 from cardsieve.operators.reports import (
     approx_distinct_cards_by_state,
@@ -133,9 +132,9 @@ WHERE t.vendor IS NOT NULL GROUP BY t.vendor
 
 def fraud_by_vendor_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist matches per vendor under the stored rule table (longest prefix wins)."""
-    rules = rules_from_table(read_table(spark, tables_dir, "prefix_rules"))
-    sanitized, watchlist = _inputs(spark, tables_dir, rules=rules)
-    return count_matches(sanitized, watchlist, by=[VENDOR])
+    rules = read_table(spark, tables_dir, "prefix_rules")
+    sanitized = sanitize_with_table(read_table(spark, tables_dir, "card_txns"), rules)
+    return count_matches(sanitized, read_table(spark, tables_dir, "watchlist"), by=[VENDOR])
 
 
 FRAUD_BY_VENDOR_CUSTOM_SQL = """

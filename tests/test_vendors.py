@@ -126,3 +126,25 @@ def test_sanitize_and_rejected_split_the_input(spark):
     txns = spark.createDataFrame(rows, TXN_SCHEMA)
     kept = sanitize(txns).drop("vendor")
     assert bag(kept.collect() + rejected(txns).collect()) == bag(rows)
+
+
+@pytest.mark.parametrize("compile_up_to", [256, 1], ids=["compiled", "joined"])
+@pytest.mark.parametrize("budget", [10_000_000, 0], ids=["broadcast", "shuffle"])
+def test_rule_table_paths_agree(spark, compile_up_to, budget):
+    from cardsieve.operators.labels import card_vendors_from_table, sanitize_with_table
+
+    rules = spark.createDataFrame(
+        [("4", "visa"), ("41", "visa_41"), ("4026", "visa_electron"), ("417500", "visa_electron"), ("5", "five")],
+        "prefix string, vendor string",
+    )
+    cards = ["4100", "40261234", "40271234", "4175001", "417", "5", "", " 41", "6"]
+    df = spark.createDataFrame([(c, "10.0.0.1", "AZ") for c in cards] + [(None, "1", "AZ")], TXN_SCHEMA)
+    got = dict(
+        card_vendors_from_table(df, rules, compile_up_to=compile_up_to, broadcast_budget_bytes=budget).collect()
+    )
+    assert got == {
+        "4100": "visa_41", "40261234": "visa_electron", "40271234": "visa", "4175001": "visa_electron",
+        "417": "visa_41", "5": "five", "": None, " 41": None, "6": None, None: None,
+    }
+    kept = sanitize_with_table(df, rules, compile_up_to=compile_up_to, broadcast_budget_bytes=budget)
+    assert kept.count() == 6
