@@ -62,7 +62,7 @@ def _table_sets(root: str) -> list[str]:
     return sets
 
 
-def _oracle(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def _duckdb(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
@@ -77,7 +77,7 @@ def _norm(rows):
 def test_query_matches_reference_sql(spark, data_root, query, sql):
     for tables_dir in _table_sets(data_root):
         df = query(spark, tables_dir)
-        con = _oracle(tables_dir)
+        con = _duckdb(tables_dir)
         expected = con.execute(sql)
         columns = [d[0] for d in expected.description]
         assert df.columns == columns
@@ -87,7 +87,7 @@ def test_query_matches_reference_sql(spark, data_root, query, sql):
 def test_approx_distinct_cards_within_five_percent(spark, data_root):
     for tables_dir in _table_sets(data_root):
         approx = dict(matches.approx_distinct_fraud_cards_by_state(spark, tables_dir).collect())
-        exact = dict(_oracle(tables_dir).execute(matches.EXACT_DISTINCT_CARDS_BY_STATE_SQL).fetchall())
+        exact = dict(_duckdb(tables_dir).execute(matches.EXACT_DISTINCT_CARDS_BY_STATE_SQL).fetchall())
         assert set(approx) == set(exact)
         for state, n in exact.items():
             assert abs(approx[state] - n) <= max(0.05 * n, 1), state
@@ -95,13 +95,13 @@ def test_approx_distinct_cards_within_five_percent(spark, data_root):
 
 def test_strict_scan_refuses_malformed_input(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
-    has_malformed = _oracle(tables_dir).execute(ingest.QUARANTINED_LINES_SQL).fetchall()
+    has_malformed = _duckdb(tables_dir).execute(ingest.QUARANTINED_LINES_SQL).fetchall()
     strict = ingest.scan_transactions_strict(spark, tables_dir)
     if has_malformed:
         with pytest.raises(Exception, match="malformed transaction line"):
             strict.count()
     else:
-        assert strict.count() == len(_oracle(tables_dir).execute(ingest.SCANNED_TRANSACTIONS_SQL).fetchall())
+        assert strict.count() == len(_duckdb(tables_dir).execute(ingest.SCANNED_TRANSACTIONS_SQL).fetchall())
 
 
 def test_report_laws(spark, data_root):
