@@ -32,8 +32,8 @@ DEFAULT_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("jcb15", ("2131", "1800")),
 )
 
-# A rule table is compiled into a single expression; beyond this many rules it is refused
-# rather than silently producing a huge expression (rule tables are configuration, not data).
+# Most rules compiled into a single expression; larger rule tables are labelled by joining
+# (see cardsieve.operators.labels.with_vendor_from_table) rather than by a huge expression.
 MAX_COMPILED_RULES = 10_000
 
 
@@ -81,7 +81,8 @@ def card_vendor(
     pairs = list(default_rule_pairs() if rules is None else rules)
     if len(pairs) > MAX_COMPILED_RULES:
         raise ValueError(
-            f"rule table has {len(pairs)} rules; at most {MAX_COMPILED_RULES} can be compiled"
+            f"rule table has {len(pairs)} rules; at most {MAX_COMPILED_RULES} can be compiled into "
+            "one expression: label with cardsieve.operators.labels.with_vendor_from_table instead"
         )
     if not pairs:
         return F.lit(None).cast("string")
