@@ -4,6 +4,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -14,7 +16,11 @@ from cardsieve.sources.tables import read_table
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plans Spark prints for ``df`` (logical and physical)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 @pytest.fixture
@@ -37,17 +43,18 @@ def test_match_plan_is_native(tables, broadcast):
 
 def test_scan_reads_only_needed_columns(tables):
     txns, watchlist = tables
-    plan = _plan(count_matches(sanitize(txns), watchlist, by=["vendor"], join=True))
-    assert "ReadSchema: struct<credit_card_number:string,ipv4:string>" in plan
-    assert "status" not in plan
+    physical = _plan(count_matches(sanitize(txns), watchlist, by=["vendor"], join=True)).split("== Physical Plan ==")[1]
+    assert "ReadSchema: struct<credit_card_number:string,ipv4:string>" in physical
+    assert "status" not in physical
 
 
 def test_shuffle_counts_pre_aggregate_before_the_exchange(tables):
     txns, watchlist = tables
     df = count_matches(sanitize(txns), watchlist, by=["state"], join=False)
-    physical = df._jdf.queryExecution().sparkPlan().toString()
+    physical = _plan(df).split("== Physical Plan ==")[1]
     # Partial aggregates sit directly on the scans, below every shuffle.
     assert physical.count("HashAggregate") >= 4
+    assert "SortMergeJoin" in physical
 
 
 def test_hot_key_split_plan(spark):
