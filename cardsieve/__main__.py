@@ -3,6 +3,8 @@
     python -m cardsieve screen --tables /data/tables --out /shared/screening/run-1
     python -m cardsieve screen --tables /data/tables --out /shared/out --private
     python -m cardsieve screen-text --transactions /landing/txns --feed /landing/feed --out /shared/out
+    python -m cardsieve stream --landing /landing/txns --tables /data/tables --out /shared/live \
+        --checkpoint /shared/live/_checkpoint [--once]
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory and shuffle
 settings are whatever the environment (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``)
@@ -19,6 +21,7 @@ from pyspark.sql import SparkSession
 from cardsieve.plans.screening import screen, screen_landed_files
 from cardsieve.sources.jdbc import JdbcTable
 from cardsieve.sources.tables import read_table
+from cardsieve.streaming.screen import start_screening_stream
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -38,9 +41,29 @@ def main(argv: list[str] | None = None) -> int:
     text.add_argument("--jdbc-driver", help="JDBC driver class")
     text.add_argument("--jdbc-user-env", help="environment variable holding the database user")
     text.add_argument("--jdbc-password-env", help="environment variable holding the database password")
+    stream = commands.add_parser("stream", help="screen transaction files continuously as they land")
+    stream.add_argument("--landing", required=True, help="folder where transaction text files land")
+    stream.add_argument("--tables", required=True, help="folder holding watchlist.parquet")
+    stream.add_argument("--out", required=True, help="folder for matches/ and quarantine/")
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+    stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument("--files-per-batch", type=int, help="most landed files per micro-batch")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("cardsieve").getOrCreate()
+    if args.command == "stream":
+        query = start_screening_stream(
+            spark,
+            args.landing,
+            read_table(spark, args.tables, "watchlist"),
+            f"{args.out.rstrip('/')}/matches",
+            f"{args.out.rstrip('/')}/quarantine",
+            args.checkpoint,
+            max_files_per_trigger=args.files_per_batch,
+            available_now=args.once,
+        )
+        query.awaitTermination()
+        return 0
     if args.command == "screen":
         result = screen(
             read_table(spark, args.tables, "card_txns"),

@@ -76,3 +76,15 @@ def test_count_stream_resumes(spark, tmp_path, broadcast):
     expected = rows_of(count_matches(transactions, watchlist, by=["state"]))
     assert rows_of(read_stream_counts(spark, counts, ["state"])) == expected
     assert dict(expected) == {"CA": 4, "TX": 2, "NV": 1}
+
+
+def test_command_line_stream_once(spark, tmp_path):
+    from cardsieve.__main__ import main
+
+    landing, tables = tmp_path / "landing", tmp_path / "tables"
+    _land(landing, WAVE_ONE)
+    spark.createDataFrame(WATCHLIST, WATCHLIST_SCHEMA).write.parquet(str(tables / "watchlist.parquet"))
+    args = ["stream", "--landing", str(landing), "--tables", str(tables), "--out", str(tmp_path / "live"),
+            "--checkpoint", str(tmp_path / "checkpoint"), "--once"]
+    assert main(args) == 0
+    assert read_stream_matches(spark, str(tmp_path / "live" / "matches")).count() == 4
