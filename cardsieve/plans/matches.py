@@ -7,8 +7,9 @@ DuckDB SQL over the tables registered as views.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsieve.operators.labels import sanitize, sanitize_with_table
+from cardsieve.operators.labels import sanitize, with_vendor_from_table
 from cardsieve.operators.matching import count_matches, flagged_share, hits_by_pair, match_watchlist
 from cardsieve.operators.reports import (
     approx_distinct_cards_by_state,
@@ -17,7 +18,7 @@ from cardsieve.operators.reports import (
     top_matched_cards,
 )
 from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, MATCHES_CTE, WILDCARD_VENDOR_CASE
-from cardsieve.schemas import STATE, VENDOR
+from cardsieve.schemas import CARD, STATE, VENDOR
 from cardsieve.sources.tables import read_table
 
 
@@ -131,10 +132,17 @@ WHERE t.vendor IS NOT NULL GROUP BY t.vendor
 
 
 def fraud_by_vendor_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Watchlist matches per vendor under the stored rule table (longest prefix wins)."""
+    """Watchlist matches per vendor under the stored rule table (longest prefix wins).
+
+    The vendor depends only on the card, so matches are first counted per card (pre-aggregated
+    per key, whatever the skew) and only the matched cards are labelled; cards without a vendor
+    are dropped there, exactly as sanitizing first would drop their transactions.
+    """
     rules = read_table(spark, tables_dir, "prefix_rules")
-    sanitized = sanitize_with_table(read_table(spark, tables_dir, "card_txns"), rules)
-    return count_matches(sanitized, read_table(spark, tables_dir, "watchlist"), by=[VENDOR])
+    transactions = read_table(spark, tables_dir, "card_txns")
+    per_card = count_matches(transactions, read_table(spark, tables_dir, "watchlist"), by=[CARD])
+    labelled = with_vendor_from_table(per_card, rules).where(F.col(VENDOR).isNotNull())
+    return labelled.groupBy(VENDOR).agg(F.sum("count").cast("long").alias("count"))
 
 
 FRAUD_BY_VENDOR_CUSTOM_SQL = """
