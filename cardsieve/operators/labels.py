@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.vendors import card_vendor
+from cardsieve.operators.joins import join_unique
 from cardsieve.operators.matching import broadcast_budget
 from cardsieve.schemas import CARD, VENDOR
 
@@ -71,10 +72,12 @@ def with_vendor_from_table(
 
     Small tables are fetched (at most ``compile_up_to + 1`` rows reach the driver) and compiled
     into one expression. Larger tables, such as issuer BIN tables with hundreds of thousands of
-    prefixes, are never fetched: the card's first ``L`` characters are equi-joined with the
-    rules of length ``L``, one left join per distinct prefix length, longest first. Each level
-    is broadcast when its measured size fits the budget and shuffle-joined otherwise, so no
-    cap applies to the number of rules. A prefix listed twice keeps its smallest vendor label.
+    prefixes, are never fetched: the card's first ``L`` characters are joined with the rules of
+    length ``L``, one left join per distinct prefix length, and the longest match wins. Each
+    level is broadcast when its measured size fits the budget; otherwise it is a shuffle join
+    that splits off hot prefixes (such as ``4`` for half of all cards) first, see
+    :func:`~cardsieve.operators.joins.join_unique`. No cap applies to the number of rules. A
+    prefix listed twice keeps its smallest vendor label.
     """
     clean = rules.select("prefix", "vendor").where(F.col("prefix").isNotNull())
     head = clean.limit(compile_up_to + 1).collect()
@@ -88,17 +91,11 @@ def with_vendor_from_table(
     labelled = transactions
     vendor_cols = []
     for n in lengths:
-        level = unique.where(F.length("prefix") == n).select(
-            F.col("prefix").alias(f"_prefix_{n}"), F.col("vendor").alias(f"_vendor_{n}")
-        )
-        stats = level.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.octet_length(f"_prefix_{n}") + F.octet_length(f"_vendor_{n}")), F.lit(0)).alias("b"),
-        ).first()
-        level_bytes = int(stats["b"]) + 48 * int(stats["rows"])
-        right = F.broadcast(level) if 0 < level_bytes <= budget else level
-        labelled = labelled.join(right, F.left(F.col(CARD), F.lit(n)) == F.col(f"_prefix_{n}"), "left")
-        vendor_cols.append(f"_vendor_{n}")
+        key, label = f"_prefix_{n}", f"_vendor_{n}"
+        level = unique.where(F.length("prefix") == n).select(F.col("prefix").alias(key), F.col("vendor").alias(label))
+        with_key = labelled.withColumn(key, F.left(F.col(CARD), F.lit(n)))
+        labelled = join_unique(with_key, level, [key], "left", budget_bytes=budget).drop(key)
+        vendor_cols.append(label)
     vendor = F.coalesce(*[F.col(c) for c in vendor_cols]) if vendor_cols else F.lit(None).cast("string")
     return labelled.select(*transactions.columns, vendor.alias(VENDOR))
 
