@@ -38,6 +38,23 @@ def _key_match(keys: Sequence[str]) -> Column:
     return cond
 
 
+def hot_key_values(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int) -> list[tuple]:
+    """The key values of ``df`` held by more than ``min_rows`` rows, busiest first, at most ``max_keys``.
+
+    Counting is a map-side partial aggregate, so a hot key costs one row per task before the
+    shuffle, and at most ``max_keys`` small rows reach the driver.
+    """
+    keys = list(keys)
+    counts = (
+        df.where(_key_match(keys))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > min_rows)
+    )
+    top = counts.orderBy(F.col("_n").desc(), *keys).limit(max_keys).select(*keys).collect()
+    return [tuple(r) for r in top]
+
+
 def join_unique(
     left: DataFrame,
     right: DataFrame,
@@ -63,12 +80,11 @@ def join_unique(
     spark = left.sparkSession
     has_key = _key_match(keys)
     keyed = left.where(has_key)
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    hot = counts.orderBy(F.col("_n").desc(), *keys).limit(max_hot).select(*keys).collect()
+    hot = hot_key_values(keyed, keys, hot_rows, max_hot)
 
     parts = []
     if hot:
-        hot_df = spark.createDataFrame([tuple(r) for r in hot], left.select(*keys).schema)
+        hot_df = spark.createDataFrame(hot, left.select(*keys).schema)
         hot_right = right.join(F.broadcast(hot_df), keys, "left_semi")
         hot_left = keyed.join(F.broadcast(hot_df), keys, "left_semi")
         parts.append(hot_left.join(F.broadcast(hot_right), keys, how).select(*columns))

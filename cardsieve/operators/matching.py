@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.joins import hot_key_values, join_unique
 from cardsieve.schemas import CARD, IP, WATCHLIST_KEYS
 
 log = logging.getLogger(__name__)
@@ -153,37 +154,30 @@ def _repeat_by_listing(joined: DataFrame, columns: list[str], dedupe: bool) -> D
 def hot_keys(transactions: DataFrame, min_rows: int, max_keys: int) -> list[tuple[str, str]]:
     """The (card, IP) keys holding more than ``min_rows`` transaction rows, busiest first.
 
-    Counting is a map-side partial aggregate, so a hot key costs one row per task before the
-    shuffle. At most ``max_keys`` keys are fetched, which bounds what reaches the driver.
+    At most ``max_keys`` keys are fetched, which bounds what reaches the driver.
     """
-    counts = (
-        transactions.select(*KEYS)
-        .where(F.col(CARD).isNotNull() & F.col(IP).isNotNull())
-        .groupBy(*KEYS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > min_rows)
-    )
-    top = counts.orderBy(F.col("n").desc(), *KEYS).limit(max_keys).collect()
-    return [(r[CARD], r[IP]) for r in top]
+    return hot_key_values(transactions, KEYS, min_rows, max_keys)
 
 
 def _split_hot_keys_join(
     transactions: DataFrame, watchlist: DataFrame, dedupe: bool, plan: WatchlistJoin
 ) -> DataFrame:
-    spark = transactions.sparkSession
-    columns = list(transactions.columns)
-    pairs = watchlist_pairs(watchlist)
-    hot = hot_keys(transactions, plan.hot_key_rows, plan.max_hot_keys)
-    if not hot:
-        cold = transactions.join(pairs.hint("merge"), KEYS)
-        return _repeat_by_listing(cold, columns, dedupe)
-    hot_df = spark.createDataFrame(hot, f"{CARD} string, {IP} string")
-    hot_pairs = pairs.join(F.broadcast(hot_df), KEYS, "left_semi")
-    hot_part = transactions.join(F.broadcast(hot_pairs), KEYS)
-    cold_part = transactions.join(F.broadcast(hot_df), KEYS, "left_anti").join(pairs.hint("merge"), KEYS)
-    return _repeat_by_listing(hot_part, columns, dedupe).unionByName(
-        _repeat_by_listing(cold_part, columns, dedupe)
+    """Shuffle-path match: the watchlist aggregated to one row per pair, joined skew-safely.
+
+    Hot keys meet a broadcast of their own pairs in place and every other row a sort-merge
+    join (see :func:`~cardsieve.operators.joins.join_unique`); ``n_listed`` then restores the
+    multiplicity of repeated listings.
+    """
+    joined = join_unique(
+        transactions,
+        watchlist_pairs(watchlist),
+        KEYS,
+        "inner",
+        budget_bytes=0,
+        hot_rows=plan.hot_key_rows,
+        max_hot=plan.max_hot_keys,
     )
+    return _repeat_by_listing(joined, list(transactions.columns), dedupe)
 
 
 def _unique(names: Sequence[str]) -> list[str]:
