@@ -138,7 +138,7 @@ def match_watchlist(
     if transactions.isStreaming:
         # Hot keys cannot be fetched from a stream up front; each micro-batch is a plain
         # shuffle join, whose skewed partitions adaptive execution splits.
-        return transactions.join(watchlist_keys(watchlist), KEYS, how).select(*transactions.columns)
+        return transactions.join(plan.right_side(watchlist_keys(watchlist)), KEYS, how).select(*transactions.columns)
     return _split_hot_keys_join(transactions, watchlist, dedupe, plan)
 
 
