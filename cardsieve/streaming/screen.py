@@ -1,7 +1,9 @@
 """Continuous screening of landed transaction files with Structured Streaming.
 
 Landed files are read as a stream of whole files (each file a row, cut into numbered lines),
-parsed, labelled and matched against a fixed watchlist with a stream-static join. Progress and
+parsed, labelled and matched against the watchlist with a stream-static join. Each micro-batch
+reads the watchlist afresh, so a refreshed watchlist applies from the next batch on; the join
+strategy (broadcast or shuffle) is measured once, when the query starts. Progress and
 aggregation state live in the checkpoint folder, so a stopped query resumes where it left off
 and every landed file is processed exactly once.
 
