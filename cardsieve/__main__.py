@@ -32,6 +32,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="output folder; each output inside it is replaced")
     run.add_argument("--private", action="store_true", help="export masked cards only, no raw card anywhere")
     run.add_argument("--wildcards", action="store_true", help="read '#' and '%%' in vendor rules as wildcards")
+    run.add_argument(
+        "--custom-rules", action="store_true", help="take vendor rules from the prefix_rules table (longest prefix wins)"
+    )
     text = commands.add_parser("screen-text", help="screen landed transaction text against a watchlist feed")
     text.add_argument("--transactions", required=True, help="folder (or file) of landed transaction text")
     text.add_argument("--feed", required=True, help="folder (or file) of watchlist feed text")
@@ -71,6 +74,7 @@ def main(argv: list[str] | None = None) -> int:
             args.out,
             wildcards=args.wildcards,
             private=args.private,
+            rules_table=read_table(spark, args.tables, "prefix_rules") if args.custom_rules else None,
         )
     else:
         result = screen_landed_files(
