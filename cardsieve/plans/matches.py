@@ -16,6 +16,7 @@ from cardsieve.operators.reports import (
     duplicate_pairs,
     report_total,
     top_matched_cards,
+    top_shared_ips,
 )
 from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, MATCHES_CTE, WILDCARD_VENDOR_CASE
 from cardsieve.schemas import CARD, STATE, VENDOR
@@ -208,3 +209,19 @@ FROM sanitized t LEFT JOIN pairs p ON t.credit_card_number = p.credit_card_numbe
 WHERE t.vendor IS NOT NULL
 GROUP BY t.vendor
 """
+
+
+def top_shared_ips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty IP addresses that the most distinct matched cards went through, ranked."""
+    sanitized, watchlist = _inputs(spark, tables_dir)
+    return top_shared_ips(sanitized, watchlist, n=20)
+
+
+TOP_SHARED_IPS_SQL = f"""
+WITH {MATCHES_CTE}, per_ip AS (
+    SELECT ipv4, count(DISTINCT credit_card_number) AS n_cards, count(*) AS n_matches
+    FROM matches GROUP BY ipv4
+)
+SELECT row_number() OVER (ORDER BY n_cards DESC, ipv4) AS rank, ipv4, n_cards, n_matches
+FROM per_ip ORDER BY n_cards DESC, ipv4 LIMIT 20
+"""

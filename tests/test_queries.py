@@ -31,6 +31,7 @@ EXACT = [
     (matches.fraud_by_vendor_custom, matches.FRAUD_BY_VENDOR_CUSTOM_SQL),
     (matches.top_matched_cards_query, matches.TOP_MATCHED_CARDS_SQL),
     (matches.match_rate_by_vendor, matches.MATCH_RATE_BY_VENDOR_SQL),
+    (matches.top_shared_ips_query, matches.TOP_SHARED_IPS_SQL),
     (exports.masked_export_query, exports.MASKED_EXPORT_SQL),
     (exports.masked_projection_query, exports.MASKED_PROJECTION_SQL),
     (exports.export_byte_total, exports.EXPORT_BYTE_TOTAL_SQL),
