@@ -1,0 +1 @@
+"""Inputs: stored tables, landed text files, the watchlist feed and JDBC tables."""

@@ -1,0 +1 @@
+"""Continuous screening and running counts over landed files with Structured Streaming."""
