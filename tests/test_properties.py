@@ -96,3 +96,51 @@ def test_mask_and_byte_size_match_python(spark, values):
         assert m == expected
         assert b == len(expected.encode()) + len(b"10.0.0.1") + len(card.encode())
         assert re.fullmatch(r".*\*{9}", m, re.S)
+
+
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
+# ogham space, the en quad to hair space block, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def parse_feed_line(line_no: int, value: str):
+    """Brute force of the feed rules: skip line 1 and blanks, strip, split, keep 2 or 3 fields."""
+    if line_no == 1:
+        return None
+    start, end = 0, len(value)
+    while start < end and value[start] in WHITE_SPACE:
+        start += 1
+    while end > start and value[end - 1] in WHITE_SPACE:
+        end -= 1
+    stripped = value[start:end]
+    if not stripped:
+        return None
+    fields = stripped.split(",")
+    if len(fields) not in (2, 3):
+        return ("bad", len(fields))
+    return (fields[0], fields[1], fields[2] if len(fields) == 3 else None)
+
+
+pads = st.text(alphabet=WHITE_SPACE, max_size=3)
+field = st.text(alphabet="0123456789.' \tab", max_size=6)
+feed_values = st.lists(
+    st.builds(lambda a, fs, b: a + ",".join(fs) + b, pads, st.lists(field, min_size=1, max_size=5), pads),
+    min_size=1,
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(values=feed_values)
+def test_feed_parsing_matches_brute_force(spark, values):
+    from cardsieve.sources.feed import invalid_feed_lines, parse_feed_lines
+
+    lines = spark.createDataFrame(
+        [("feed.csv", i + 1, v) for i, v in enumerate(values)], "file_name string, line_no bigint, value string"
+    )
+    expected = [parse_feed_line(i + 1, v) for i, v in enumerate(values)]
+    good = sorted((r for r in expected if r is not None and r[0] != "bad"), key=str)
+    bad = sorted((i + 1, r[1]) for i, r in enumerate(expected) if r is not None and r[0] == "bad")
+    assert sorted((tuple(r) for r in parse_feed_lines(lines).collect()), key=str) == good
+    assert sorted((r["line_no"], r["n_fields"]) for r in invalid_feed_lines(lines).collect()) == bad
