@@ -31,6 +31,10 @@ SMALLEST_BLOCK = 8
 #: The filter of item minima: a fixed 4 MB, however many items there are. A full one only lets more candidates through.
 _FILTER_BITS = 25
 _TEXT_CHARS = 1 << 20
+_RANDOM = np.random.default_rng(11)
+_PLACE_FACTORS = _RANDOM.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFTS, _FACTORS = _RANDOM.integers(1, 2**31, (2, MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+_HASHES_AT_ONCE = 1 << 13
 
 
 #: For each character of the basic plane: whether it belongs to words, and its lower-case form where that is one character.
@@ -72,7 +76,8 @@ def shingle_hashes(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
         begins, ends = edges[::2], edges[1::2]
         if len(begins):
             place = np.arange(len(points)) - np.repeat(np.concatenate(([0], begins)), np.diff(np.concatenate(([0], begins, [len(points)]))))
-            letters = np.where(inside, _mixed((points.astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64) + np.uint64(1)), np.uint64(0))
+            letters = points * _PLACE_FACTORS[place & 255]
+            letters[~inside] = 0
             words.append(_mixed(np.add.reduceat(letters, begins)))
         start = stop
     if not words:
@@ -85,19 +90,26 @@ def shingle_hashes(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
     return _mixed(shingles)
 
 
-def _minima(hashes: np.ndarray, block: int) -> np.ndarray:
-    """The minima of each block of ``block`` hashes, one row per hash function."""
-    begins = np.arange(0, len(hashes), block)
-    random = np.random.default_rng(11).integers(1, 2**63, (MINIMA, 2), np.uint64)
-    found = np.empty((MINIMA, len(begins)), np.uint64)
-    for i, (factor, shift) in enumerate(random):
-        found[i] = np.minimum.reduceat((hashes ^ shift) * (factor | np.uint64(1)), begins)
-    return found
+def _halved(minima: np.ndarray) -> np.ndarray:
+    """The minima of blocks twice as long; an odd last block stays as it is."""
+    pairs = np.minimum(minima[:, : minima.shape[1] - 1 : 2], minima[:, 1::2])
+    return np.concatenate([pairs, minima[:, -1:]], axis=1) if minima.shape[1] % 2 else pairs
+
+
+def _minima(hashes: np.ndarray) -> np.ndarray:
+    """The minima of each ``SMALLEST_BLOCK`` hashes, one row per hash function."""
+    found, hashes = [], (hashes >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        minima = (hashes[start : start + _HASHES_AT_ONCE] ^ _SHIFTS) * _FACTORS
+        for _ in range(SMALLEST_BLOCK.bit_length() - 1):
+            minima = _halved(minima)
+        found.append(minima)
+    return np.concatenate(found, axis=1)
 
 
 def _keys(minima: np.ndarray, block: int) -> np.ndarray:
     """One key for each minimum, which also tells hash functions and partitions apart."""
-    return _mixed(minima + (np.arange(len(minima), dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(block))[:, None])
+    return _mixed((minima.astype(np.uint64) << np.uint64(32)) + np.arange(len(minima), dtype=np.uint64)[:, None] * np.uint64(1 << 24) + np.uint64(block))
 
 
 def _partition(shingles: int) -> int:
@@ -111,7 +123,7 @@ def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = np.unique(shingle_hashes(text.as_py()))
             if len(hashes):
                 block = _partition(len(hashes))
-                keys = _keys(_minima(hashes, len(hashes)), block).ravel().view(np.int64)
+                keys = _keys(_minima(hashes).min(axis=1, keepdims=True), block).ravel().view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(keys), pa.int64()), pa.array([block] * len(keys)), pa.array(keys)], names=["item_id", "block", "key"])
 
 
@@ -131,7 +143,7 @@ def _document_keys(text: str, blocks: list[int], items: np.ndarray) -> np.ndarra
     found = []
     if len(hashes):
         block = SMALLEST_BLOCK
-        minima = _minima(hashes, block)
+        minima = _minima(hashes)
         while True:
             if block in blocks:
                 keys = _keys(minima, block).ravel()
@@ -139,7 +151,7 @@ def _document_keys(text: str, blocks: list[int], items: np.ndarray) -> np.ndarra
                 found.append(keys[(items[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)])
             if block >= max(blocks):
                 break
-            minima = np.minimum.reduceat(minima, np.arange(0, minima.shape[1], 2), axis=1)
+            minima = _halved(minima)
             block *= 2
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
@@ -166,7 +178,8 @@ def contained_items(documents: DataFrame, items: DataFrame, contained: float = C
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate(found or [np.zeros(0, np.int64)]))
 
-    met = documents.select(F.col("doc_id").cast("long"), "text", candidates("text").alias("keys")).where("size(keys) > 0")
+    # Declared nondeterministic, the search runs once and isn't repeated for the filter on its result.
+    met = documents.select(F.col("doc_id").cast("long"), "text", candidates.asNondeterministic()("text").alias("keys")).where("size(keys) > 0")
     met = saved(met.withColumn("content", F.xxhash64("text")), "item-candidates")
     pairs = met.select("doc_id", "content", F.explode("keys").alias("key")).join(keys.select("key", "item_id"), "key")
     pairs = pairs.select("doc_id", "content", "item_id").distinct().join(wanted, "item_id")

@@ -187,7 +187,8 @@ def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFram
         score = 1 / np.exp2(-spare).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(model.languages).take(pa.array(best)), pa.array(score)], names=["lang", "score"])
 
-    guess = predicted(F.concat(F.lit(_PAD), F.coalesce("text", F.lit(""))))
+    # Declared nondeterministic, it runs once per text even where a later filter asks for its result.
+    guess = predicted.asNondeterministic()(F.concat(F.lit(_PAD), F.coalesce("text", F.lit(""))))
     return documents.withColumn("language", guess).withColumn(
         "language", F.when(_has_letter(), F.col("language")).otherwise(unknown)
     )
