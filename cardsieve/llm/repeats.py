@@ -12,8 +12,8 @@ brought together:
    regions by Larsson-Sadakane refinement and the common prefixes of neighbours by Kasai's rule,
    and finds its repeated windows.
 4. An anchor may be so frequent that its regions fill several shards. Windows of a shard's first
-   and last anchor are therefore merged across shards, by binary search in each other's sorted
-   hashes, which Spark's sort-merge grouping does.
+   and last anchor are therefore merged across shards: each shard hands over their sorted hashes
+   in ranges, and those of a range are looked up in each other by binary search.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ _PLACE_BITS = 24
 _STARTS_AT_ONCE = 1 << 21
 #: Bytes of regions that are sorted at once.
 SHARD_BYTES = 3 << 20
+#: Ranges of hashes in which shards are merged; a range of one of them is all that a merging step holds.
+_MERGE_BITS = 12
+#: Stands for a missing doc_id between the steps.
+_NO_ID = -(1 << 63)
 _FACTORS = (np.arange(1, 40, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -146,7 +150,8 @@ def _shard(rows: list[tuple], length: int) -> Iterator[tuple]:
     """The repeated windows of one shard's regions, and the hashes of those that other shards may hold.
 
     ``rows`` are (doc_id, content, first, anchor, copies, bytes). Results are (doc_id, content,
-    first, last, hash, known): without a hash, a run of repeated windows; with one, a window to merge.
+    first, last, range, windows): without a range, a run of repeated windows; with one, the windows
+    to merge in it, as packed rows of (hash, doc_id, content, first, known).
     """
     data = np.frombuffer(b"".join(r[5] for r in rows), np.uint8)
     sizes = np.array([len(r[5]) for r in rows])
@@ -159,23 +164,54 @@ def _shard(rows: list[tuple], length: int) -> Iterator[tuple]:
     copies = np.array([r[4] for r in rows])
     repeated = np.bincount(group[window], copies[owner[window]], len(data) + 1)[group] > 1
     hashes = _string_hashes(data, length).view(np.int64)
-    edge = {rows[0][3], rows[-1][3]}
+    edge, merging = {rows[0][3], rows[-1][3]}, []
     for (doc, content, first, anchor, n, text), begin in zip(rows, begins):
         flags = repeated[begin : begin + len(text) - length + 1]
         if n == 1:
             steps = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False]))))
             for a, b in zip(steps[::2], steps[1::2]):
-                yield doc, content, first + int(a), first + int(b) - 1, None, True
+                yield doc, content, first + int(a), first + int(b) - 1, None, None
         if anchor in edge:
-            for i, known in enumerate(flags.tolist()):
-                yield doc, content, first + i, first + i, int(hashes[begin + i]), known
+            row = np.empty((len(flags), 5), np.int64)
+            row[:, 0], row[:, 4] = hashes[begin : begin + len(flags)], flags
+            row[:, 1:4] = doc, content, first
+            row[:, 3] += np.arange(len(flags))
+            merging.append(row)
+    merging = np.concatenate(merging)
+    merging = merging[np.argsort(merging[:, 0])]
+    part = merging[:, 0] >> 64 - _MERGE_BITS
+    for some in np.split(merging, np.flatnonzero(np.diff(part)) + 1):
+        yield None, None, None, None, int(some[0, 0] >> 64 - _MERGE_BITS), some.tobytes()
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that another shard has too, and that their own shard didn't know to be repeated; batches come sorted by range."""
+
+    def matches(shards: list[bytes]) -> Iterator[pa.RecordBatch]:
+        shards = [np.frombuffer(x, np.int64).reshape(-1, 5) for x in shards]
+        hashes = np.sort(np.concatenate([x[:, 0] for x in shards]))
+        for rows in shards:
+            several = np.searchsorted(hashes, rows[:, 0], "right") - np.searchsorted(hashes, rows[:, 0]) > 1
+            rows = rows[several & (rows[:, 4] == 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, i].copy()) for i in (1, 2, 3, 3)], names=["doc_id", "content", "first", "last"])
+
+    held, part = [], None
+    for batch in batches:
+        for here, windows in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if here != part:
+                if len(held) > 1:
+                    yield from matches(held)
+                held, part = [], here
+            held.append(windows.as_py())
+    if len(held) > 1:
+        yield from matches(held)
 
 
 def _arrow(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held = []
     for row in rows:
         held.append(row)
-        if len(held) == 100_000:
+        if len(held) == 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
             held = []
     if held:
@@ -208,7 +244,7 @@ def _repeated_windows(texts: DataFrame, length: int) -> tuple[DataFrame, DataFra
     merged = saved(merged.select("r.doc_id", "r.content", "r.first", "r.anchor", "copies", "r.bytes", "region"), "distinct-regions")
     copied = region.drop("bytes").join(merged.where("copies > 1").select("region"), "region").select("doc_id", "content", "first", "last")
 
-    schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "content", "first", "last", "hash")] + [("known", pa.bool_())])
+    schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "content", "first", "last", "range")] + [("windows", pa.binary())])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
@@ -226,12 +262,11 @@ def _repeated_windows(texts: DataFrame, length: int) -> tuple[DataFrame, DataFra
         yield from _arrow(found(), schema)
 
     shards = merged.repartitionByRange("anchor", "region").sortWithinPartitions("anchor", "region").drop("region")
-    windows = saved(shards.mapInArrow(sort, "doc_id long, content long, first long, last long, hash long, known boolean"), "repeated-windows")
-    across = windows.where("hash IS NOT NULL")
-    often = across.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    across = across.where("NOT known").join(often, "hash")
-    runs = windows.where("hash IS NULL").select("doc_id", "content", "first", "last")
-    return candidates, runs.union(across.select("doc_id", "content", "first", "last")).union(copied)
+    windows = saved(shards.mapInArrow(sort, "doc_id long, content long, first long, last long, range long, windows binary"), "repeated-windows")
+    ranges = windows.where("range IS NOT NULL").select("range", "windows").repartition("range").sortWithinPartitions("range")
+    across = ranges.mapInArrow(_merged, "doc_id long, content long, first long, last long")
+    runs = windows.where("range IS NULL").select("doc_id", "content", "first", "last")
+    return candidates, runs.union(across).union(copied)
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -242,7 +277,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     removed runs, and ``kept`` has the remaining bytes. NULL texts count as empty; repeated rows
     are copies of each other.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("content", F.xxhash64("text"))
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("content", F.xxhash64("text"))
     candidates, spans = _repeated_windows(texts, length)
     spans = spans.groupBy("doc_id", "content").agg(F.collect_set(F.struct("first", "last")).alias("spans")).toDF("_id", "_content", "spans")
 
@@ -268,7 +303,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = texts.join(spans, same, "left_anti").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept")
     )
-    return hit.select("doc_id", "n_bytes", "r.n_removed", "r.n_spans", "r.kept").union(whole)
+    kept = hit.select("doc_id", "n_bytes", "r.n_removed", "r.n_spans", "r.kept").union(whole)
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
