@@ -2,19 +2,20 @@
 
 :func:`join_unique` attaches the columns of ``right`` (unique on ``keys``) to every row of
 ``left``. The right side is broadcast when its measured size fits the session's broadcast
-budget, so ``left`` is never shuffled. Otherwise the join is a shuffle join with hot keys split
-off first: keys of ``left`` holding more than ``hot_rows`` rows (at most ``max_hot`` of them, a
-bounded list) meet a broadcast of just their right rows, in place. Rows whose key is NULL can
-match nothing and skip the shuffle altogether, so neither a hot key nor a mass of NULLs lands
-in one task.
+budget, so ``left`` is never shuffled. Otherwise the join is a sort-merge join in which hot keys
+are spread: a key with more than its share of a shuffle partition is salted into as many shares
+as it fills, and its right row is repeated for each. Fewer keys than there are partitions can be
+that hot, so their list is always small. Rows with a NULL key match nothing and are spread too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # Per-row overhead assumed for a broadcast hash relation on top of the value bytes.
 _ROW_OVERHEAD_BYTES = 48
@@ -38,21 +39,17 @@ def _key_match(keys: Sequence[str]) -> Column:
     return cond
 
 
-def hot_key_values(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int) -> list[tuple]:
-    """The key values of ``df`` held by more than ``min_rows`` rows, busiest first, at most ``max_keys``.
+def hot_key_shares(df: DataFrame, keys: Sequence[str]) -> list[tuple]:
+    """(*keys, shares) of every key that fills more than one shuffle partition's share of ``df``'s rows.
 
     Counting is a map-side partial aggregate, so a hot key costs one row per task before the
-    shuffle, and at most ``max_keys`` small rows reach the driver.
+    shuffle. Fewer rows than there are shuffle partitions reach the driver.
     """
-    keys = list(keys)
-    counts = (
-        df.where(_key_match(keys))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > min_rows)
-    )
-    top = counts.orderBy(F.col("_n").desc(), *keys).limit(max_keys).select(*keys).collect()
-    return [tuple(r) for r in top]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.where(_key_match(keys))
+    share = keyed.count() / partitions
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > share)
+    return [(*row[:-1], math.ceil(row["_n"] / share)) for row in counts.collect()]
 
 
 def join_unique(
@@ -61,13 +58,13 @@ def join_unique(
     keys: Sequence[str],
     how: str = "left",
     budget_bytes: int = 0,
-    hot_rows: int = 2_000_000,
-    max_hot: int = 100_000,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` joined with ``right`` (one row per key) on ``keys``; ``how`` is ``inner`` or ``left``.
 
     ``budget_bytes`` is the broadcast budget (0 never broadcasts the whole right side).
-    The result has ``left``'s columns followed by ``right``'s non-key columns.
+    ``counted`` has the same keys as ``left`` where counting them there is cheaper. The result
+    has ``left``'s columns followed by ``right``'s non-key columns, and reads ``left`` once.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -78,22 +75,16 @@ def join_unique(
         return left.join(F.broadcast(right), keys, how).select(*columns)
 
     spark = left.sparkSession
-    has_key = _key_match(keys)
-    keyed = left.where(has_key)
-    hot = hot_key_values(keyed, keys, hot_rows, max_hot)
-
-    parts = []
-    if hot:
-        hot_df = spark.createDataFrame(hot, left.select(*keys).schema)
-        hot_right = right.join(F.broadcast(hot_df), keys, "left_semi")
-        hot_left = keyed.join(F.broadcast(hot_df), keys, "left_semi")
-        parts.append(hot_left.join(F.broadcast(hot_right), keys, how).select(*columns))
-        keyed = keyed.join(F.broadcast(hot_df), keys, "left_anti")
-    parts.append(keyed.join(right.hint("merge"), keys, how).select(*columns))
-    if how == "left":
-        no_key = left.where(~has_key)
-        parts.append(no_key.select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in extra]))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_key_shares(left if counted is None else counted, keys)
+    schema = StructType([*left.select(*keys).schema, StructField("_shares", IntegerType())])
+
+    def with_shares(df: DataFrame) -> DataFrame:
+        if not hot:
+            return df.withColumn("_shares", F.lit(1))
+        return df.join(F.broadcast(spark.createDataFrame(hot, schema)), keys, "left").fillna(1, ["_shares"])
+
+    shares = F.when(_key_match(keys), F.col("_shares")).otherwise(partitions)
+    salted = with_shares(left).withColumn("_salt", F.pmod(F.monotonically_increasing_id(), shares).cast("int"))
+    repeated = with_shares(right).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return salted.join(repeated.drop("_shares").hint("merge"), [*keys, "_salt"], how).select(*columns)

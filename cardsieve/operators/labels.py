@@ -75,15 +75,16 @@ def with_vendor_from_table(
     prefixes, are never fetched: the card's first ``L`` characters are joined with the rules of
     length ``L``, one left join per distinct prefix length, and the longest match wins. Each
     level is broadcast when its measured size fits the budget; otherwise it is a shuffle join
-    that splits off hot prefixes (such as ``4`` for half of all cards) first, see
+    that spreads hot prefixes (such as ``4`` for half of all cards), see
     :func:`~cardsieve.operators.joins.join_unique`. No cap applies to the number of rules. A
-    prefix listed twice keeps its smallest vendor label.
+    prefix listed twice keeps its smallest vendor label; rules without a prefix or a vendor
+    label nothing.
     """
-    clean = rules.select("prefix", "vendor").where(F.col("prefix").isNotNull())
-    head = clean.limit(compile_up_to + 1).collect()
+    known = rules.where(F.col("prefix").isNotNull() & F.col("vendor").isNotNull())
+    unique = known.groupBy("prefix").agg(F.min("vendor").alias("vendor"))
+    head = unique.limit(compile_up_to + 1).collect()
     if len(head) <= compile_up_to:
         return with_vendor(transactions, [(r["prefix"], r["vendor"]) for r in head])
-    unique = clean.groupBy("prefix").agg(F.min("vendor").alias("vendor"))
     lengths = sorted(
         (r[0] for r in unique.select(F.length("prefix")).distinct().collect() if r[0] is not None), reverse=True
     )
@@ -93,8 +94,9 @@ def with_vendor_from_table(
     for n in lengths:
         key, label = f"_prefix_{n}", f"_vendor_{n}"
         level = unique.where(F.length("prefix") == n).select(F.col("prefix").alias(key), F.col("vendor").alias(label))
-        with_key = labelled.withColumn(key, F.left(F.col(CARD), F.lit(n)))
-        labelled = join_unique(with_key, level, [key], "left", budget_bytes=budget).drop(key)
+        start = F.left(F.col(CARD), F.lit(n)).alias(key)
+        with_key = labelled.select("*", start)
+        labelled = join_unique(with_key, level, [key], "left", budget, transactions.select(start)).drop(key)
         vendor_cols.append(label)
     vendor = F.coalesce(*[F.col(c) for c in vendor_cols]) if vendor_cols else F.lit(None).cast("string")
     return labelled.select(*transactions.columns, vendor.alias(VENDOR))

@@ -9,15 +9,11 @@ them, so it is broadcast only after its size has been measured against the sessi
 budget (``spark.sql.autoBroadcastJoinThreshold``). A broadcast join never shuffles the
 transactions, so a hot card cannot pile up in one task.
 
-Beyond the budget the join is a shuffle join, and hot keys are split off first. The
-transactions are counted per (card, IP) with a map-side partial aggregate, and the keys holding
-more than ``hot_key_rows`` rows (at most ``max_hot_keys`` of them, so their list has a proven
-size bound) are joined against a broadcast of their watchlist pairs, in place. Every other row
-goes through a sort-merge join against the watchlist pairs aggregated to one row each, so no
-reducer receives a hot key from either side; keys beyond the list stay exact in that join and
-adaptive execution splits any partition that is still skewed. The counting reports
-pre-aggregate the transactions per key and group before any shuffle, so a key holding a third
-of all rows becomes a handful of rows.
+Beyond the budget the join is a sort-merge join against the watchlist pairs aggregated to one
+row each, with hot keys spread over several tasks (see
+:func:`~cardsieve.operators.joins.join_unique`). The counting reports pre-aggregate the
+transactions per key and group before any shuffle, so a key holding a third of all rows becomes a
+handful of rows.
 """
 
 from __future__ import annotations
@@ -30,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import hot_key_values, join_unique
+from cardsieve.operators.joins import join_unique
 from cardsieve.schemas import CARD, IP, WATCHLIST_KEYS
 
 log = logging.getLogger(__name__)
@@ -74,10 +70,6 @@ class WatchlistJoin:
     broadcast: bool
     rows: int | None = None
     estimated_bytes: int | None = None
-    # Shuffle path: transaction rows per key above which the key is joined apart, and the
-    # most such keys handled that way (their list is fetched and broadcast).
-    hot_key_rows: int = 2_000_000
-    max_hot_keys: int = 100_000
 
     @classmethod
     def measure(cls, watchlist: DataFrame, budget_bytes: int | None = None) -> WatchlistJoin:
@@ -139,7 +131,7 @@ def match_watchlist(
         # Hot keys cannot be fetched from a stream up front; each micro-batch is a plain
         # shuffle join, whose skewed partitions adaptive execution splits.
         return transactions.join(plan.right_side(watchlist_keys(watchlist)), KEYS, how).select(*transactions.columns)
-    return _split_hot_keys_join(transactions, watchlist, dedupe, plan)
+    return _shuffle_join(transactions, watchlist, dedupe)
 
 
 def _repeat_by_listing(joined: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
@@ -151,32 +143,9 @@ def _repeat_by_listing(joined: DataFrame, columns: list[str], dedupe: bool) -> D
     )
 
 
-def hot_keys(transactions: DataFrame, min_rows: int, max_keys: int) -> list[tuple[str, str]]:
-    """The (card, IP) keys holding more than ``min_rows`` transaction rows, busiest first.
-
-    At most ``max_keys`` keys are fetched, which bounds what reaches the driver.
-    """
-    return hot_key_values(transactions, KEYS, min_rows, max_keys)
-
-
-def _split_hot_keys_join(
-    transactions: DataFrame, watchlist: DataFrame, dedupe: bool, plan: WatchlistJoin
-) -> DataFrame:
-    """Shuffle-path match: the watchlist aggregated to one row per pair, joined skew-safely.
-
-    Hot keys meet a broadcast of their own pairs in place and every other row a sort-merge
-    join (see :func:`~cardsieve.operators.joins.join_unique`); ``n_listed`` then restores the
-    multiplicity of repeated listings.
-    """
-    joined = join_unique(
-        transactions,
-        watchlist_pairs(watchlist),
-        KEYS,
-        "inner",
-        budget_bytes=0,
-        hot_rows=plan.hot_key_rows,
-        max_hot=plan.max_hot_keys,
-    )
+def _shuffle_join(transactions: DataFrame, watchlist: DataFrame, dedupe: bool) -> DataFrame:
+    """Shuffle-path match; ``n_listed`` restores the multiplicity of repeated listings."""
+    joined = join_unique(transactions, watchlist_pairs(watchlist), KEYS, "inner")
     return _repeat_by_listing(joined, list(transactions.columns), dedupe)
 
 
@@ -254,7 +223,8 @@ def matched_distinct(
     slim = transactions.select(*cols)
     if not plan.broadcast:
         slim = slim.where(F.col(CARD).isNotNull() & F.col(IP).isNotNull()).distinct()
-    return slim.join(plan.right_side(watchlist_keys(watchlist)), KEYS, "left_semi").select(*columns)
+    listed = watchlist_keys(watchlist) if plan.broadcast else watchlist_pairs(watchlist)
+    return slim.join(plan.right_side(listed), KEYS, "left_semi").select(*columns)
 
 
 def flagged_share(

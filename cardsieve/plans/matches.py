@@ -81,9 +81,8 @@ FROM t JOIN w ON t.credit_card_number = w.credit_card_number AND t.ipv4 = w.ipv4
 def fraud_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of watchlist matches, reported to the operator and returned as one row."""
     sanitized, watchlist = _inputs(spark, tables_dir)
-    result = count_matches(sanitized, watchlist).cache()
-    report_total(result)
-    return result
+    result = count_matches(sanitized, watchlist)
+    return spark.createDataFrame([(report_total(result),)], result.schema)
 
 
 FRAUD_COUNT_SQL = f"WITH {MATCHES_CTE} SELECT count(*) AS count FROM matches"

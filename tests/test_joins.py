@@ -13,9 +13,11 @@ from tests.conftest import rows_of
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize(
-    "budget,hot_rows", [(10_000_000, 0), (0, 1_000_000), (0, 50)], ids=["broadcast", "shuffle", "split"]
+    "budget,partitions", [(10_000_000, 8), (0, 1), (0, 8), (0, 50)], ids=["broadcast", "shuffle", "spread", "spread wide"]
 )
-def test_join_unique_agrees_with_a_plain_join(spark, how, budget, hot_rows):
+def test_join_unique_agrees_with_a_plain_join(spark, how, budget, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     left = spark.range(1000).select(
         F.when(F.col("id") % 10 == 0, F.lit(None)).otherwise(
             F.when(F.col("id") < 600, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string")))
@@ -24,7 +26,8 @@ def test_join_unique_agrees_with_a_plain_join(spark, how, budget, hot_rows):
     )
     right = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k2", "two"), ("zz", "none")], "k string, v string")
     expected = rows_of(left.join(right, "k", how).select("k", "id", "v"))
-    got = join_unique(left, right, ["k"], how, budget_bytes=budget, hot_rows=hot_rows, max_hot=3)
+    got = join_unique(left, right, ["k"], how, budget_bytes=budget)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got.columns == ["k", "id", "v"]
     assert rows_of(got) == expected
 

@@ -68,7 +68,7 @@ def test_hot_key_split_plan(spark):
         F.lit("CA").alias("state"),
     )
     watchlist = spark.createDataFrame([("4000", "0", None), ("4000", "1", None)], "credit_card_number string, ipv4 string, status string")
-    split = match_watchlist(txns, watchlist, join=WatchlistJoin(broadcast=False, hot_key_rows=500))
+    split = match_watchlist(txns, watchlist, join=WatchlistJoin(broadcast=False))
     plan = _plan(split)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan

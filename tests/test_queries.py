@@ -114,3 +114,13 @@ def test_report_laws(spark, data_root):
     assert sum(r["n_txns"] * r["n_listed"] for r in hits) == total
     deduped = matches.match_watchlist_dedupe(spark, tables_dir)
     assert set(deduped.collect()) == set(matches.match_watchlist_query(spark, tables_dir).collect())
+
+
+def test_total_and_preview_follow_replaced_tables(spark, tmp_path):
+    """Cards and addresses are made up for the test."""
+    spark.createDataFrame([("4000000000000002", "10.0.0.1", None)], "credit_card_number string, ipv4 string, status string").write.parquet(str(tmp_path / "watchlist.parquet"))
+    for n in (3, 7):
+        rows = [("4000000000000002", "10.0.0.1", "CA")] * n
+        spark.createDataFrame(rows, "credit_card_number string, ipv4 string, state string").write.mode("overwrite").parquet(str(tmp_path / "card_txns.parquet"))
+        assert matches.fraud_count(spark, str(tmp_path)).collect()[0][0] == n
+        assert exports.preview_query(spark, str(tmp_path)).count() == n

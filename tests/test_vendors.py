@@ -7,8 +7,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.functions.vendors import card_vendor, default_rule_pairs, rules_from_table
-from cardsieve.operators.labels import card_vendors, rejected, sanitize
+from cardsieve.functions.vendors import card_vendor, default_rule_pairs
+from cardsieve.operators.labels import card_vendors, rejected, sanitize, with_vendor_from_table
 from tests.conftest import TXN_SCHEMA, bag, rows_of
 
 X = "192.168.216.212"
@@ -102,17 +102,27 @@ def test_default_rules_with_wildcards(spark):
 
 
 def test_custom_rules_longest_prefix_wins(spark):
-    rules = spark.createDataFrame([("4", "visa"), ("41", "visa_41"), ("4026", "visa_electron")], "prefix string, vendor string")
-    pairs = rules_from_table(rules)
+    pairs = [("4", "visa"), ("41", "visa_41"), ("4026", "visa_electron")]
     df = spark.createDataFrame([("4100",), ("40261234",), ("40271234",), ("5",)], "credit_card_number string")
     got = dict(card_vendors(df, rules=pairs).collect())
     assert got == {"4100": "visa_41", "40261234": "visa_electron", "40271234": "visa", "5": None}
 
 
-def test_rule_table_size_is_checked(spark):
-    rules = spark.range(20).select(F.col("id").cast("string").alias("prefix"), F.lit("v").alias("vendor"))
-    with pytest.raises(ValueError):
-        rules_from_table(rules, max_rules=10)
+def test_repeated_and_empty_rules_label_alike_compiled_and_joined(spark):
+    rules = [("4", "visa"), ("41", "zeta"), ("41", "alpha"), ("402", None), (None, "x"), ("5", None)]
+    rules = spark.createDataFrame(rules, "prefix string, vendor string")
+    df = spark.createDataFrame([("4100",), ("40261234",), ("5",), (None,)], "credit_card_number string")
+    want = {"4100": "alpha", "40261234": "visa", "5": None, None: None}
+    for compile_up_to in (256, 0):
+        labelled = with_vendor_from_table(df, rules, compile_up_to, broadcast_budget_bytes=0)
+        assert dict(labelled.collect()) == want
+
+
+def test_large_rule_tables_scan_the_transactions_once(spark, tmp_path):
+    spark.createDataFrame([("4100",), ("5",)], "credit_card_number string").write.parquet(str(tmp_path / "cards"))
+    rules = spark.createDataFrame([("4" * n, "v") for n in range(1, 6)], "prefix string, vendor string")
+    labelled = with_vendor_from_table(spark.read.parquet(str(tmp_path / "cards")), rules, 0, broadcast_budget_bytes=0)
+    assert labelled._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
 
 
 def test_default_rules_are_the_eight_vendors():
