@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardsieve.llm.tables import BLOCK_BYTES
 from cardsieve.sources.tables import read_table
 
+#: Bytes of text that share one table of distinct words.
+BLOCK_BYTES = 8 << 20
 _WORDS_AT_ONCE = 10_000
 
 
@@ -31,6 +32,8 @@ class WordTokenizer:
     """A tokenizer that encodes texts through their distinct words."""
 
     def __init__(self, tokenizer: Tokenizer):
+        # Spark runs a task per core already; the library's own threads would only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
