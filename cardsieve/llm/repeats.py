@@ -36,7 +36,7 @@ _STARTS_AT_ONCE = 1 << 21
 #: Bytes of regions that are sorted at once.
 SHARD_BYTES = 3 << 20
 #: Ranges of hashes in which shards are merged; a range of one of them is all that a merging step holds.
-_MERGE_BITS = 12
+_MERGE_BITS = 10
 #: Stands for a missing doc_id between the steps.
 _NO_ID = -(1 << 63)
 _FACTORS = (np.arange(1, 40, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -94,7 +94,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     head = np.zeros(size, np.uint64)
     for i in range(8):
         head = head << np.uint64(8) | padded[i : size + i]
-    order = np.argsort(head, kind="stable")
+    order = np.argsort(head)
     new = np.concatenate(([True], head[order][1:] != head[order][:-1]))
     rank = np.empty(size + 1, np.int64)
     rank[size] = -1
@@ -104,7 +104,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     while step < depth and len(tied):
         some = order[tied]
         key = rank[some] * (size + 1) + rank[np.minimum(some + step, size)] + 1
-        inner = np.argsort(key, kind="stable")
+        inner = np.argsort(key)
         some, key = some[inner], key[inner]
         order[tied] = some
         new = np.concatenate(([True], key[1:] != key[:-1]))
