@@ -110,7 +110,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     rows = (
         documents.select("doc_id", "text")
-        .join(chosen, "doc_id")
+        .join(F.broadcast(chosen), "doc_id")  # the sample's size bounds it
         .select(F.col("doc_id").cast("long"), "label", "text")
         .mapInArrow(_bucket_shares, "doc_id long, label int, buckets array<int>, shares array<float>")
         .toArrow()
