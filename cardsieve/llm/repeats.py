@@ -236,8 +236,10 @@ def _repeated_windows(texts: DataFrame, length: int) -> tuple[DataFrame, DataFra
     same = texts["doc_id"].eqNullSafe(lists["doc_id"]) & (texts["content"] == lists["content"])
     candidates = saved(texts.join(lists, same).select(texts["doc_id"], texts["content"], "text", "regions"), "repeat-candidates")
 
-    region = candidates.select("doc_id", "content", "text", F.explode("regions").alias("r")).select(
-        "doc_id", "content", "r.*", F.substring(F.encode("text", "UTF-8"), F.col("r.first").cast("int") + 1, (F.col("r.last") - F.col("r.first")).cast("int") + length).alias("bytes")
+    # The bytes are taken before the regions are listed, so once for each text and not for each region.
+    data = candidates.select("doc_id", "content", F.col("text").cast("binary").alias("data"), "regions")
+    region = data.select("doc_id", "content", "data", F.explode("regions").alias("r")).select(
+        "doc_id", "content", "r.*", F.substring("data", F.col("r.first").cast("int") + 1, (F.col("r.last") - F.col("r.first")).cast("int") + length).alias("bytes")
     )
     region = region.withColumn("region", F.unhex(F.md5("bytes")))
     merged = region.groupBy("region").agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct("doc_id", "content", "first", "anchor", "bytes")).alias("r"))
