@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         query = start_screening_stream(
             spark,
             args.landing,
-            read_table(spark, args.tables, "watchlist"),
+            lambda: read_table(spark, args.tables, "watchlist"),
             f"{args.out.rstrip('/')}/matches",
             f"{args.out.rstrip('/')}/quarantine",
             args.checkpoint,

@@ -1,11 +1,11 @@
 """Continuous screening of landed transaction files with Structured Streaming.
 
 Landed files are read as a stream of whole files (each file a row, cut into numbered lines),
-parsed, labelled and matched against the watchlist with a stream-static join. Each micro-batch
-reads the watchlist afresh, so a refreshed watchlist applies from the next batch on; the join
-strategy (broadcast or shuffle) is measured once, when the query starts. Progress and
-aggregation state live in the checkpoint folder, so a stopped query resumes where it left off
-and every landed file is processed exactly once.
+parsed, labelled and matched against the watchlist. The screening stream loads and measures the
+watchlist for each micro-batch, so a refreshed watchlist applies from the next batch on; the
+running counts keep the watchlist they started with. Progress and aggregation state live in the
+checkpoint folder, so a stopped query resumes where it left off and every landed file is
+processed exactly once.
 
 Each micro-batch writes into a folder named by its batch id with ``overwrite``: if a batch is
 re-run after a failure, it replaces its own earlier attempt instead of adding to it, which makes
@@ -14,7 +14,7 @@ the sinks exactly-once together with the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from cardsieve.operators.labels import sanitize
 from cardsieve.operators.matching import WatchlistJoin, match_watchlist, resolve_join
 from cardsieve.schemas import REJECTED_LINES, SANITIZED
 from cardsieve.sources.landed import (
+    landed_path,
     parse_transaction_lines,
     quarantine_transaction_lines,
     split_whole_files,
@@ -46,7 +47,7 @@ def landed_file_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir).select("value", F.col("_metadata.file_path").alias("file_name"))
+    files = reader.load(landing_dir).select("value", landed_path().alias("file_name"))
     return split_whole_files(files)
 
 
@@ -59,7 +60,7 @@ def _start(df_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuer
 def start_screening_stream(
     spark: SparkSession,
     landing_dir: str,
-    watchlist: DataFrame,
+    load_watchlist: Callable[[], DataFrame],
     matches_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
@@ -69,17 +70,19 @@ def start_screening_stream(
 ) -> StreamingQuery:
     """Append the matches of every landed file to ``matches_dir`` and malformed lines to ``quarantine_dir``.
 
-    The watchlist join strategy is decided once, when the query starts. Read the results back
-    with :func:`read_stream_matches` and :func:`read_stream_quarantine`.
+    ``load_watchlist`` is called for every micro-batch, and the join strategy is chosen by the
+    size of what it returns. Publish a new watchlist under a new path or as a new table version:
+    replacing files in place while a batch reads them fails that batch, and the query has to be
+    restarted from its checkpoint. Read the results back with :func:`read_stream_matches` and
+    :func:`read_stream_quarantine`.
     """
-    plan = resolve_join(watchlist, join)
     lines = landed_file_stream(spark, landing_dir, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             quarantine_transaction_lines(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-            matched = match_watchlist(sanitize(parse_transaction_lines(batch)), watchlist, join=plan)
+            matched = match_watchlist(sanitize(parse_transaction_lines(batch)), load_watchlist(), join=join)
             matched.write.mode("overwrite").parquet(f"{matches_dir}/batch={batch_id}")
         finally:
             batch.unpersist()

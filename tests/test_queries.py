@@ -91,7 +91,7 @@ def test_approx_distinct_cards_within_five_percent(spark, data_root):
         exact = dict(_duckdb(tables_dir).execute(matches.EXACT_DISTINCT_CARDS_BY_STATE_SQL).fetchall())
         assert set(approx) == set(exact)
         for state, n in exact.items():
-            assert abs(approx[state] - n) <= max(0.05 * n, 1), state
+            assert abs(approx[state] - n) <= 0.05 * n, state
 
 
 def test_strict_scan_refuses_malformed_input(spark, data_root):

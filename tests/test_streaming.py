@@ -51,12 +51,12 @@ def test_screening_stream_resumes_exactly_once(spark, tmp_path, broadcast):
     landing, watchlist = tmp_path / "landing", spark.createDataFrame(WATCHLIST, WATCHLIST_SCHEMA)
     paths = [str(tmp_path / p) for p in ("matches", "quarantine", "checkpoint")]
     _land(landing, WAVE_ONE)
-    _run(start_screening_stream(spark, str(landing), watchlist, *paths, join=broadcast, max_files_per_trigger=1))
+    _run(start_screening_stream(spark, str(landing), lambda: watchlist, *paths, join=broadcast, max_files_per_trigger=1))
     first = read_stream_matches(spark, paths[0]).count()
     assert first == 4
     _land(landing, WAVE_TWO)
-    _run(start_screening_stream(spark, str(landing), watchlist, *paths, join=broadcast))
-    _run(start_screening_stream(spark, str(landing), watchlist, *paths, join=broadcast))  # nothing new
+    _run(start_screening_stream(spark, str(landing), lambda: watchlist, *paths, join=broadcast))
+    _run(start_screening_stream(spark, str(landing), lambda: watchlist, *paths, join=broadcast))  # nothing new
     batch = match_watchlist(sanitize(read_transactions(spark, str(landing), on_malformed="drop")), watchlist)
     assert rows_of(read_stream_matches(spark, paths[0])) == rows_of(batch)
     quarantined = read_stream_quarantine(spark, paths[1]).select("line_no", "value", "n_fields").collect()
@@ -78,6 +78,24 @@ def test_count_stream_resumes(spark, tmp_path, broadcast):
     assert dict(expected) == {"CA": 4, "TX": 2, "NV": 1}
 
 
+def test_refreshed_watchlist_applies_from_the_next_batch(spark, tmp_path):
+    landing, listed = tmp_path / "landing", spark.createDataFrame(WATCHLIST[1:2], WATCHLIST_SCHEMA)
+    paths = [str(tmp_path / p) for p in ("matches", "quarantine", "checkpoint")]
+    _land(landing, WAVE_ONE | {"a 100%+1.csv": "short"})
+    query = start_screening_stream(spark, str(landing), lambda: listed, *paths, available_now=False)
+    try:
+        query.processAllAvailable()
+        listed = spark.createDataFrame(WATCHLIST[:1], WATCHLIST_SCHEMA)
+        _land(landing, WAVE_TWO)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = [(r["credit_card_number"], r["state"]) for r in read_stream_matches(spark, paths[0]).collect()]
+    assert sorted(found) == [("340000000000009", "TX"), *[("4000000000000002", "CA")] * 2, ("4000000000000002", "NV")]
+    names = {r["file_name"].rsplit("/", 1)[1] for r in read_stream_quarantine(spark, paths[1]).collect()}
+    assert names == {"a 100%+1.csv", "b.csv", "c.csv"}
+
+
 def test_command_line_stream_once(spark, tmp_path):
     from cardsieve.__main__ import main
 
