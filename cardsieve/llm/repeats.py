@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.tables import as_bytes, saved
+from cardsieve.operators.joins import join_unique
 from cardsieve.sources.tables import read_table
 
 #: Strings of this many bytes are removed when they start in more than one place.
@@ -232,7 +233,8 @@ def _repeated_windows(texts: DataFrame, length: int) -> tuple[DataFrame, DataFra
 
     cuts = saved(texts.select("doc_id", "content", "text").mapInArrow(cut, "doc_id long, content long, first long, last long, anchor long"), "regions")
     shared = cuts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    lists = cuts.join(shared, "anchor").groupBy("doc_id", "content").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("regions"))
+    # A passage in a third of all documents has as many regions at one anchor; the join spreads them.
+    lists = join_unique(cuts, shared, ["anchor"], "inner").groupBy("doc_id", "content").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("regions"))
     same = texts["doc_id"].eqNullSafe(lists["doc_id"]) & (texts["content"] == lists["content"])
     candidates = saved(texts.join(lists, same).select(texts["doc_id"], texts["content"], "text", "regions"), "repeat-candidates")
 
