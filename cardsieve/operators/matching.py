@@ -227,6 +227,33 @@ def matched_distinct(
     return slim.join(plan.right_side(listed), KEYS, "left_semi").select(*columns)
 
 
+def flag_listed(
+    transactions: DataFrame,
+    watchlist: DataFrame,
+    join: WatchlistJoin | bool | None = None,
+) -> DataFrame:
+    """Every transaction row once, with ``on_watchlist``: whether its (card, IP) pair is listed."""
+    plan = resolve_join(watchlist, join)
+    pairs = watchlist_pairs(watchlist)
+    if plan.broadcast:
+        marked = transactions.join(F.broadcast(pairs), KEYS, "left")
+    else:
+        marked = join_unique(transactions, pairs, KEYS, "left")
+    return marked.select(*transactions.columns, F.col("n_listed").isNotNull().alias("on_watchlist"))
+
+
+def changed_listings(transactions: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Transactions that exactly one of two watchlists holds, with ``change``: ``added`` or ``removed``.
+
+    The lists are compared first, so the transactions are joined once, with only the pairs that
+    changed.
+    """
+    lists = watchlist_keys(old).withColumn("listed", F.lit(-1)).union(watchlist_keys(new).withColumn("listed", F.lit(1)))
+    sides = lists.groupBy(*KEYS).agg(F.min("listed").alias("low"), F.max("listed").alias("high")).where("low = high")
+    changed = sides.select(*KEYS, F.when(F.col("high") > 0, "added").otherwise("removed").alias("change"))
+    return join_unique(transactions, changed, KEYS, "inner", broadcast_budget(transactions.sparkSession))
+
+
 def flagged_share(
     transactions: DataFrame,
     watchlist: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.labels import sanitize, with_vendor_from_table
-from cardsieve.operators.matching import count_matches, flagged_share, hits_by_pair, match_watchlist
+from cardsieve.operators.matching import changed_listings, count_matches, flagged_share, hits_by_pair, match_watchlist
 from cardsieve.operators.reports import (
     approx_distinct_cards_by_state,
     duplicate_pairs,
@@ -18,8 +18,10 @@ from cardsieve.operators.reports import (
     top_matched_cards,
     top_shared_ips,
 )
-from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, MATCHES_CTE, WILDCARD_VENDOR_CASE
+from cardsieve.operators.rings import card_rings
+from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, FEED_ROWS_CTE, MATCHES_CTE, WILDCARD_VENDOR_CASE
 from cardsieve.schemas import CARD, STATE, VENDOR
+from cardsieve.sources.feed import check_feed, parse_feed_lines
 from cardsieve.sources.tables import read_table
 
 
@@ -224,3 +226,51 @@ WITH {MATCHES_CTE}, per_ip AS (
 SELECT row_number() OVER (ORDER BY n_cards DESC, ipv4) AS rank, ipv4, n_cards, n_matches
 FROM per_ip ORDER BY n_cards DESC, ipv4 LIMIT 20
 """
+
+
+def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card the watchlist caught, with its ring: the caught cards linked by shared addresses.
+
+    Investigators see connected fraud together, however long the chain of addresses.
+    """
+    sanitized, watchlist = _inputs(spark, tables_dir)
+    return card_rings(read_table(spark, tables_dir, "card_txns"), match_watchlist(sanitized, watchlist, dedupe=True))
+
+
+FRAUD_RINGS_SQL = f"""
+WITH RECURSIVE {MATCHES_CTE}, caught AS (SELECT DISTINCT credit_card_number AS card FROM matches),
+addresses AS (
+    SELECT DISTINCT credit_card_number AS card, ipv4 FROM card_txns
+    WHERE credit_card_number IN (SELECT card FROM caught) AND ipv4 NOT IN ('', '0.0.0.0')
+), links AS (SELECT DISTINCT a.card, b.card AS other FROM addresses a JOIN addresses b USING (ipv4)),
+reached AS (
+    SELECT card, card AS other FROM caught
+    UNION
+    SELECT r.card, l.other FROM reached r JOIN links l ON r.other = l.card
+)
+SELECT card AS credit_card_number, min(other) AS ring_id, count(*) AS n_cards FROM reached GROUP BY card
+"""
+
+
+def rescreen_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past transactions that the new watchlist feed lists newly (``added``) or no longer (``removed``).
+
+    A malformed feed line fails the job, naming its file and line.
+    """
+    sanitized, watchlist = _inputs(spark, tables_dir)
+    feed = read_table(spark, tables_dir, "watchlist_lines")
+    check_feed(feed)
+    return changed_listings(sanitized, watchlist, parse_feed_lines(feed))
+
+
+RESCREENED_SQL = f"""
+WITH {FEED_ROWS_CTE}, sanitized AS (
+    SELECT credit_card_number, ipv4, state, {DEFAULT_VENDOR_CASE} AS vendor FROM card_txns
+), held AS (
+    SELECT *, EXISTS (SELECT 1 FROM watchlist w WHERE w.credit_card_number = t.credit_card_number AND w.ipv4 = t.ipv4) AS old,
+              EXISTS (SELECT 1 FROM feed_rows f WHERE f.credit_card_number = t.credit_card_number AND f.ipv4 = t.ipv4) AS new
+    FROM sanitized t WHERE vendor IS NOT NULL
+)
+SELECT credit_card_number, ipv4, state, vendor, CASE WHEN new THEN 'added' ELSE 'removed' END AS change
+FROM held WHERE old <> new
+"""

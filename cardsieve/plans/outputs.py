@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions.masking import mask_card
 from cardsieve.operators.export import masked_export
 from cardsieve.operators.labels import sanitize
-from cardsieve.operators.matching import count_matches, match_watchlist
+from cardsieve.operators.matching import count_matches, flag_listed, match_watchlist
 from cardsieve.plans.runs import new_run_dir
 from cardsieve.plans.screening import screen
-from cardsieve.plans.sql import MASK_EXPR, MATCHES_CTE
+from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, MASK_EXPR, MATCHES_CTE
 from cardsieve.schemas import (
+    CARD,
+    IP,
+    MASKED,
     MASKED_EXPORT,
     REJECTED_LINES,
     SANITIZED,
@@ -106,6 +110,36 @@ def quarantine_transaction_lines_query(spark: SparkSession, tables_dir: str) ->
     return read_parquet(spark, path, REJECTED_LINES)
 
 
+def export_flagged(transactions: DataFrame, watchlist: DataFrame, out_dir: str) -> DataFrame:
+    """Export every transaction for analysts, marked as on the watchlist or not, its card number masked.
+
+    The rows are computed and saved once under ``out_dir/_flagged``, then written as Parquet by
+    state (``flagged_parquet/``) and as JSON Lines (``flagged_json/``). Each folder replaces what
+    an earlier run left there, and none holds a full card number. Returns the saved rows.
+    """
+    root = out_dir.rstrip("/")
+    flagged = flag_listed(transactions, watchlist).select(mask_card(CARD).alias(MASKED), IP, STATE, VENDOR, "on_watchlist")
+    flagged.write.mode("overwrite").parquet(f"{root}/_flagged")
+    rows = read_parquet(transactions.sparkSession, f"{root}/_flagged", flagged.schema)
+    write_parquet_by(rows, f"{root}/flagged_parquet", STATE)
+    write_json_lines(rows, f"{root}/flagged_json")
+    return rows
+
+
+def flagged_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored recognised transactions exported with a watchlist mark and masked card numbers."""
+    sanitized = sanitize(read_table(spark, tables_dir, "card_txns"))
+    return export_flagged(sanitized, read_table(spark, tables_dir, "watchlist"), new_run_dir(spark, "flagged_export"))
+
+
+FLAGGED_EXPORT_SQL = f"""
+WITH sanitized AS (SELECT credit_card_number, ipv4, state, {DEFAULT_VENDOR_CASE} AS vendor FROM card_txns)
+SELECT {MASK_EXPR} AS masked_card_number, ipv4, state, vendor,
+       EXISTS (SELECT 1 FROM watchlist w WHERE w.credit_card_number = t.credit_card_number AND w.ipv4 = t.ipv4) AS on_watchlist
+FROM sanitized t WHERE vendor IS NOT NULL
+"""
+
+
 def screen_table_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole screening job over the stored tables; returns the masked export rows."""
     out = new_run_dir(spark, "screen_table_batch")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from cardsieve.plans import database, exports, ingest, labels, matches, outputs
+from cardsieve.plans import database, exports, ingest, labels, landing, matches, outputs
 from tests.conftest import bag
 
 EXACT = [
@@ -32,6 +32,8 @@ EXACT = [
     (matches.top_matched_cards_query, matches.TOP_MATCHED_CARDS_SQL),
     (matches.match_rate_by_vendor, matches.MATCH_RATE_BY_VENDOR_SQL),
     (matches.top_shared_ips_query, matches.TOP_SHARED_IPS_SQL),
+    (matches.fraud_rings, matches.FRAUD_RINGS_SQL),
+    (matches.rescreen_history, matches.RESCREENED_SQL),
     (exports.masked_export_query, exports.MASKED_EXPORT_SQL),
     (exports.masked_projection_query, exports.MASKED_PROJECTION_SQL),
     (exports.export_byte_total, exports.EXPORT_BYTE_TOTAL_SQL),
@@ -40,6 +42,8 @@ EXACT = [
     (ingest.scan_watchlist, ingest.FEED_ROWS_SQL),
     (ingest.validate_watchlist_lines, ingest.INVALID_FEED_LINES_SQL),
     (ingest.redelivered_transaction_files, ingest.REDELIVERED_FILES_SQL),
+    (landing.load_landed_transactions, landing.LOADED_TRANSACTIONS_SQL),
+    (outputs.flagged_export, outputs.FLAGGED_EXPORT_SQL),
     (outputs.quarantine_transaction_lines_query, ingest.QUARANTINED_LINES_SQL),
     (outputs.write_matches_csv, outputs.WRITTEN_MATCHES_SQL),
     (outputs.write_state_report_csv, outputs.WRITTEN_STATE_REPORT_SQL),
