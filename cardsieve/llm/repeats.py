@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm.tables import as_bytes, saved
+from cardsieve.llm.tables import as_bytes
 from cardsieve.operators.joins import join_unique
+from cardsieve.plans.runs import saved
 from cardsieve.sources.tables import read_table
 
 #: Strings of this many bytes are removed when they start in more than one place.

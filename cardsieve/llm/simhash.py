@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardsieve.llm.components import connected_components
-from cardsieve.llm.tables import as_bytes, saved
+from cardsieve.llm.tables import as_bytes
+from cardsieve.operators.components import connected_components
+from cardsieve.plans.runs import saved
 from cardsieve.sources.tables import read_table
 
 MAX_BITS = 3

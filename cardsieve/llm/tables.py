@@ -1,4 +1,4 @@
-"""Helpers the corpus operators share: saved intermediate tables and bounded text blocks."""
+"""Bounded blocks of text for the corpus operators, and sums over them."""
 
 from __future__ import annotations
 
@@ -6,25 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from cardsieve.plans.runs import new_run_dir
 
 #: Bytes of text that numpy steps hold at once; their working arrays take some ten times as much.
 BLOCK_BYTES = 2 << 20
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once as Parquet in the cluster's shared folder, and read back.
-
-    It cuts the lineage: later steps neither repeat the work nor depend on the executors that
-    did it.
-    """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def as_bytes(texts: pa.Array) -> pa.Array:
     """The UTF-8 bytes of a string array, with NULL as empty."""
     return texts.fill_null("").cast(pa.binary())
