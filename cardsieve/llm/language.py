@@ -167,17 +167,17 @@ def _compiled(counts: pa.Table) -> LanguageModel:
     return LanguageModel(languages, by_kind[_KINDS].astype(np.uint8), (node * size).astype(np.int32), bits)
 
 
-def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``documents`` with a column ``language``: a struct of ``lang`` and ``score``.
+def with_language(documents: DataFrame, model: LanguageModel | None, name: str = "language") -> DataFrame:
+    """``documents`` with a column ``name``: a struct of ``lang`` and ``score``.
 
     ``lang`` is ``und`` with score 0 where the text is NULL or has no letter, or where nothing
     could be learned. ``score`` is the share of the predicted language's likelihood in that of
-    all languages. A tie goes to the language first in alphabetical order. A column named
-    ``language`` is replaced.
+    all languages. A tie goes to the language first in alphabetical order. A column of that name
+    is replaced.
     """
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if model is None:
-        return documents.withColumn("language", unknown)
+        return documents.withColumn(name, unknown)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
@@ -189,9 +189,7 @@ def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFram
 
     # Declared nondeterministic, it runs once per text even where a later filter asks for its result.
     guess = predicted.asNondeterministic()(F.concat(F.lit(_PAD), F.coalesce("text", F.lit(""))))
-    return documents.withColumn("language", guess).withColumn(
-        "language", F.when(_has_letter(), F.col("language")).otherwise(unknown)
-    )
+    return documents.withColumn(name, guess).withColumn(name, F.when(_has_letter(), F.col(name)).otherwise(unknown))
 
 
 def _has_letter() -> Column:

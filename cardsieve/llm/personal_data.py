@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.llm.tables import unused_name
 from cardsieve.sources.tables import read_table
 
 #: Spans with a lower score are left out.
@@ -101,17 +102,17 @@ def _spans(kind: Kind, text: Column, hits: Column) -> Column:
     return F.when(F.size(hits) == 0, F.array().cast(span)).otherwise(F.aggregate(pairs, start, add)["spans"])
 
 
-def with_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with a column ``spans``: an array of (kind, start, end, score).
+def with_personal_data(documents: DataFrame, name: str = "spans") -> DataFrame:
+    """``documents`` with a column ``name``: an array of (kind, start, end, score).
 
     Positions count code points from 0, the end exclusive. Spans come by kind in the order of
     ``KINDS``, then by start; spans of different kinds may overlap. A NULL or empty text has
-    none. A column named ``spans`` is replaced.
+    none. A column of that name is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    hits = {f"_hits_{k.name}": F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for k in KINDS}
+    hits = {unused_name(documents, f"hits_{k.name}"): F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for k in KINDS}
     found = documents.withColumns(hits)
-    return found.withColumn("spans", F.concat(*[_spans(k, text, F.col(f"_hits_{k.name}")) for k in KINDS])).drop(*hits)
+    return found.withColumn(name, F.concat(*[_spans(k, text, F.col(h)) for k, h in zip(KINDS, hits)])).drop(*hits)
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
 
     Overlapping spans become one mark, named for the one that starts first. Other columns stay.
     """
-    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    spans, cut_name = unused_name(documents, "spans"), unused_name(documents, "cut")
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def add(state: Column, span: Column) -> Column:
@@ -129,9 +131,9 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
 
     cut = F.aggregate(in_order, first, add)
-    marked = with_personal_data(documents).withColumn("_cut", F.when(F.size("spans") > 0, cut))
-    rest = F.substring("text", F.col("_cut.at") + 1, F.length("text"))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.concat(F.array_join("_cut.parts", ""), rest))
+    marked = with_personal_data(documents, spans).withColumn(cut_name, F.when(F.size(spans) > 0, cut))
+    rest = F.substring("text", F.col(cut_name)["at"] + 1, F.length("text"))
+    text = F.when(F.col(cut_name).isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.col(cut_name)["parts"], ""), rest))
     return marked.withColumn("text", text).select(*documents.columns)
 
 

@@ -130,11 +130,11 @@ def without_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, ma
     and text, one stays.
     """
     groups = _fingerprint_groups(_fingerprinted(documents, width), max_bits)
-    keep = groups.select("first.doc_id", "first.content").distinct().toDF("_keep_id", "_keep_content")
-    content = F.xxhash64("text")
-    kept = documents.join(keep, documents["doc_id"].eqNullSafe(F.col("_keep_id")) & (content == F.col("_keep_content")), "left_semi")
-    repeats = Window.partitionBy("doc_id", content).orderBy(content)
-    return kept.withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1").drop("_repeat")
+    keep = groups.select("first.doc_id", "first.content").distinct().toDF("keep_id", "keep_content")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("content"))
+    kept = rows.join(keep, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("content") == F.col("keep_content")), "left_semi")
+    repeats = Window.partitionBy("doc_id", "content").orderBy("content")
+    return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

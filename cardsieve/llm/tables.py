@@ -1,4 +1,4 @@
-"""Bounded blocks of text for the corpus operators, and sums over them."""
+"""Helpers the corpus operators share: unused column names, and bounded blocks of text."""
 
 from __future__ import annotations
 
@@ -6,11 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes of text that numpy steps hold at once; their working arrays take some ten times as much.
 BLOCK_BYTES = 2 << 20
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def as_bytes(texts: pa.Array) -> pa.Array:
     """The UTF-8 bytes of a string array, with NULL as empty."""
     return texts.fill_null("").cast(pa.binary())

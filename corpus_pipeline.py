@@ -14,6 +14,7 @@ from cardsieve.llm.contamination import without_contamination
 from cardsieve.llm.language import UNKNOWN, learn_languages, with_language
 from cardsieve.llm.personal_data import without_personal_data
 from cardsieve.llm.simhash import without_near_duplicates
+from cardsieve.llm.tables import unused_name
 from cardsieve.llm.tokens import tokenizer_definition, with_tokens
 from cardsieve.plans.runs import saved
 from cardsieve.sources.tables import read_table
@@ -24,8 +25,9 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without letters or with no clear language go."""
-    guess = F.col("language")
-    known = with_language(docs, learn_languages(docs)).where((guess["lang"] != UNKNOWN) & (guess["score"] >= MIN_LANGUAGE_SCORE))
+    name = unused_name(docs, "language")
+    guess = F.col(name)
+    known = with_language(docs, learn_languages(docs), name).where((guess["lang"] != UNKNOWN) & (guess["score"] >= MIN_LANGUAGE_SCORE))
     return known.select(*docs.columns)
 
 
