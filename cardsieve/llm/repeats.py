@@ -119,14 +119,15 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """How many bytes each suffix in ``order`` shares with the one before it, counted up to ``most`` at least.
 
-    By Kasai's rule a suffix shares at most one byte less than the suffix one position before it.
-    Where both neighbours follow equal bytes it shares exactly that, so only the others are compared.
+    By Kasai's rule a suffix shares at least one byte less than the suffix one position before it.
+    Where that one has the same neighbour one position before, and shares its first byte with it,
+    the suffix shares exactly one byte less. So only the others are compared.
     """
     size = len(data)
     before = np.full(size, -1)
     before[order[1:]] = order[:-1]
     follows = np.zeros(size, bool)
-    follows[1:] = (before[1:] > 0) & (before[:-1] >= 0) & (before[1:] == before[:-1] + 1)
+    follows[1:] = (before[1:] > 0) & (before[:-1] >= 0) & (before[1:] == before[:-1] + 1) & (data[:-1] == data[before[:-1]])
     ask = np.flatnonzero(~follows)
     shared = np.zeros(size, np.int64)
     padded = np.concatenate([data.astype(np.int16), np.full(8, -1, np.int16)])

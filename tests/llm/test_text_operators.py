@@ -232,3 +232,12 @@ def test_repeats_match_brute_force(spark, monkeypatch, shard_bytes):
     found = [(*r[:4], bytes(r[4])) for r in repeats.without_repeats(documents(spark, rows), length).collect()]
     assert sorted(found, key=str) == sorted(want, key=str)
     assert repeats.without_repeats(documents(spark, rows).limit(0), length).count() == 0
+
+
+@pytest.mark.parametrize("first", ["12", "21"])
+def test_a_passage_behind_different_rare_bytes_goes_from_both_texts(spark, first):
+    passage = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=450))
+    rows = [(i, 0, 0, 7, 1, (byte + passage).encode()) for i, byte in enumerate(first)]
+    assert [r[:4] for r in repeats._shard(rows, 400) if r[4] is None] == [(0, 0, 1, 51), (1, 0, 1, 51)]
+    found = repeats.without_repeats(documents(spark, [(i, byte + passage) for i, byte in enumerate(first)]))
+    assert sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in found.collect()) == list(enumerate(first))
