@@ -12,7 +12,7 @@ brought together:
    regions by Larsson-Sadakane refinement and the common prefixes of neighbours by Kasai's rule,
    and finds its repeated windows.
 4. An anchor may be so frequent that its regions fill several shards. Windows of a shard's first
-   and last anchor are therefore merged across shards: each shard hands over their sorted hashes
+   and last anchor are therefore merged across shards: each shard hands over their distinct hashes
    in ranges, and those of a range are looked up in each other by binary search.
 """
 
@@ -182,6 +182,8 @@ def _shard(rows: list[tuple], length: int) -> Iterator[tuple]:
             merging.append(row)
     merging = np.concatenate(merging)
     merging = merging[np.argsort(merging[:, 0])]
+    # One row for each hash is enough: windows not known to be repeated are unique in their shard.
+    merging = merging[np.concatenate(([True], merging[1:, 0] != merging[:-1, 0]))]
     part = merging[:, 0] >> 64 - _MERGE_BITS
     for some in np.split(merging, np.flatnonzero(np.diff(part)) + 1):
         yield None, None, None, None, int(some[0, 0] >> 64 - _MERGE_BITS), some.tobytes()

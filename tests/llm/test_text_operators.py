@@ -241,3 +241,13 @@ def test_a_passage_behind_different_rare_bytes_goes_from_both_texts(spark, first
     assert [r[:4] for r in repeats._shard(rows, 400) if r[4] is None] == [(0, 0, 1, 51), (1, 0, 1, 51)]
     found = repeats.without_repeats(documents(spark, [(i, byte + passage) for i, byte in enumerate(first)]))
     assert sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in found.collect()) == list(enumerate(first))
+
+
+def test_a_shard_hands_over_each_repeated_window_once():
+    pick = random.Random(2)
+    passage, *around = ("".join(pick.choices("abcdefgh", k=k)) for k in (60, *[20] * 10))
+    rows = [(i, 0, 0, 7, 1, (text + passage).encode()) for i, text in enumerate(around)]
+    handed = np.concatenate([np.frombuffer(r[5], np.int64).reshape(-1, 5) for r in repeats._shard(rows, 24) if r[4] is not None])
+    windows = Counter(r[5][i : i + 24] for r in rows for i in range(57))
+    assert len(handed) == len(set(handed[:, 0])) == len(windows)
+    assert handed[:, 4].sum() == sum(n > 1 for n in windows.values())
