@@ -189,10 +189,11 @@ def with_language(documents: DataFrame, model: LanguageModel | None, name: str =
 
     # Declared nondeterministic, it runs once per text even where a later filter asks for its result.
     guess = predicted.asNondeterministic()(F.concat(F.lit(_PAD), F.coalesce("text", F.lit(""))))
-    return documents.withColumn(name, guess).withColumn(name, F.when(_has_letter(), F.col(name)).otherwise(unknown))
+    return documents.withColumn(name, guess).withColumn(name, F.when(has_letter(), F.col(name)).otherwise(unknown))
 
 
-def _has_letter() -> Column:
+def has_letter() -> Column:
+    """Whether the column ``text`` has a letter; false for NULL."""
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 

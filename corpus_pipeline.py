@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.contamination import without_contamination
-from cardsieve.llm.language import UNKNOWN, learn_languages, with_language
+from cardsieve.llm.language import UNKNOWN, has_letter, learn_languages, with_language
 from cardsieve.llm.personal_data import without_personal_data
 from cardsieve.llm.simhash import without_near_duplicates
 from cardsieve.llm.tables import unused_name
@@ -24,10 +24,16 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without letters or with no clear language go."""
+    """Documents whose language can be told; those without letters or with no clear language go.
+
+    Where no document has both text and language, none can be learned, and every document with a letter stays.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(has_letter())
     name = unused_name(docs, "language")
     guess = F.col(name)
-    known = with_language(docs, learn_languages(docs), name).where((guess["lang"] != UNKNOWN) & (guess["score"] >= MIN_LANGUAGE_SCORE))
+    known = with_language(docs, model, name).where((guess["lang"] != UNKNOWN) & (guess["score"] >= MIN_LANGUAGE_SCORE))
     return known.select(*docs.columns)
 
 

@@ -65,3 +65,10 @@ def test_stages_keep_all_columns(spark, folders, stage):
     added = [column for column in CLASHING if column in docs.columns]
     rows = kept.select(*added).distinct().collect()
     assert [set(row) for row in rows] == [{"x"}]
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(*row[:2], None, *row[3:]) for row in DOCUMENTS], TABLES["documents"][1])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert rows_of(kept) == rows_of(docs.where("trim(text) RLIKE '[a-z]'"))
+    assert kept.count() == len(DOCUMENTS) - 3
