@@ -135,6 +135,15 @@ def test_personal_data_is_found_and_masked(spark):
     assert [masked[i] for i in (5, 6, 7, 8)] == [texts[i] for i in (5, 6, 7, 8)]
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # The usual printed examples of IBANs, not real accounts.
+    ibans = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "SE45 5000 0000 0583 9825 7466", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "NO93 8601 1117 947"]
+    behind = ["", " 12 days", " 1234", " PAID", " PAIDBACK", ", then"]
+    rows = list(enumerate(f"to {iban}{after}" for iban in ibans for after in behind))
+    masked = personal_data.without_personal_data(documents(spark, rows)).select("doc_id", "text").collect()
+    assert [text for _, text in sorted(masked)] == [f"to <IBAN>{after}" for _ in ibans for after in behind]
+
+
 def test_tokens_equal_the_library(spark):
     definition = tokens.tokenizer_definition()
     library = Tokenizer.from_str(definition)
