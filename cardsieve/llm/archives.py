@@ -40,7 +40,7 @@ def payload_digest(payload: bytes) -> str:
 def arc_records(path: str, content: bytes) -> Iterator[tuple]:
     """The records of one ARC file as WARC fields, without its version block.
 
-    The declared length alone says where a record ends. A line that isn't a header of the
+    The declared length alone says where a record ends. The URL may be empty. A line that isn't a header of the
     declared version, or a record that ends early, raises ValueError with path and offset.
     """
     at, version = 0, None
@@ -50,7 +50,7 @@ def arc_records(path: str, content: bytes) -> Iterator[tuple]:
         if at >= len(content):
             return
         end = content.find(b"\n", at)
-        fields = content[at : end if end >= 0 else None].decode("utf-8", "replace").strip().split(" ")
+        fields = content[at : end if end >= 0 else None].decode("utf-8", "replace").rstrip().split(" ")
         block = fields[0].startswith("filedesc:") and version is None
         if end < 0 or (len(fields) != (10 if version == "2" else 5) and not block) or not fields[-1].isdigit():
             raise ValueError(f"no ARC record header: {path}, byte {at}")

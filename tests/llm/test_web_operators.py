@@ -41,6 +41,12 @@ def test_broken_archives_are_named(content):
         list(archives.arc_records("x.arc", content))
 
 
+@pytest.mark.parametrize("block", [V1, V2])
+def test_records_without_url_are_converted(block):
+    content = arc(block, b"one", b"two").replace(b"http://h/0 ", b" ")
+    assert [(r[1], r[7]) for r in archives.arc_records("x.arc", content)] == [("", b"one"), ("http://h/1", b"two")]
+
+
 def test_rules_and_links_decide(spark):
     link = '<a href="http://{}/x">x</a>'.format
     pages = [
