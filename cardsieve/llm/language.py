@@ -30,8 +30,6 @@ SAMPLE_PER_LANGUAGE = 2_000
 MAX_CONTEXTS = 16_384
 #: The most frequent byte kinds are told apart; the rest share one symbol.
 MAX_SYMBOLS = 96
-#: The most frequent (language, context, byte) counts that training takes.
-MAX_COUNTS = 1_000_000
 _PAD = "   "
 
 
@@ -117,8 +115,6 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) ->
         .mapInArrow(_context_counts, "lang string, run long, n long")
         .groupBy("lang", "run")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "run")
-        .limit(MAX_COUNTS)
         .toArrow()
     )
     if not counts.num_rows:
@@ -127,8 +123,10 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) ->
 
 
 def _compiled(counts: pa.Table) -> LanguageModel:
-    languages = tuple(sorted(set(counts["lang"].to_pylist())))
-    lang = np.array([languages.index(x) for x in counts["lang"].to_pylist()])
+    encoded = counts["lang"].combine_chunks().dictionary_encode()
+    names = encoded.dictionary.to_pylist()
+    languages = tuple(sorted(names))
+    lang = np.array([languages.index(x) for x in names])[encoded.indices.to_numpy()]
     runs, n = counts["run"].to_numpy(), counts["n"].to_numpy().astype(np.float64)
     kinds = np.stack([runs >> 24 & 255, runs >> 16 & 255, runs >> 8 & 255, runs & 255])
 

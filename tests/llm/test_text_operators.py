@@ -201,6 +201,14 @@ def test_languages_of_odd_texts(spark):
     assert {r["language"]["lang"] for r in language.with_language(asked, None).collect()} == {"und"}
 
 
+def test_a_language_with_one_short_text_is_learned_beside_a_rich_one(spark):
+    pick = random.Random(4)
+    rich = ["".join(map(chr, pick.choices(range(0x80, 0x800), k=300_000))) for _ in range(4)]
+    rows = [*((i, text, "aa") for i, text in enumerate(rich)), (9, "the quick fox", "zz")]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ("aa", "zz")
+
+
 @pytest.mark.parametrize("table_set", ["sf0.01"])
 def test_held_out_accuracy(spark, data_root, table_set):
     tables = os.path.join(data_root, table_set)
