@@ -96,28 +96,31 @@ def format_conversations(turns: DataFrame, definition: str) -> DataFrame:
     """
     shared = turns.sparkSession.sparkContext.broadcast(definition)
 
+    kinds = [("text", pa.string()), ("token_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))]
+
     @F.arrow_udf("struct<text: string, token_ids: array<int>, loss_mask: array<boolean>>")
     def formatted(conversations: pa.Array) -> pa.Array:
-        tokenizer, found = ChatTokenizer(shared.value), []
-        held, spans, size = [], [], 0
+        tokenizer = ChatTokenizer(shared.value)
+
+        def encoded(held: list[tuple]) -> pa.Array:
+            texts, spans = zip(*held) if held else ((), ())
+            ids, masks = zip(*tokenizer.encode(list(texts), spans)) if held else ((), ())
+            return pa.StructArray.from_arrays([pa.array(c, k) for c, (_, k) in zip((texts, ids, masks), kinds)], names=[n for n, _ in kinds])
+
+        found, held, size = [], [], 0
         for conversation in conversations:
-            text, learned = rendered(conversation.as_py())
-            held.append(text)
-            spans.append(learned)
-            size += len(text)
+            held.append(rendered(conversation.as_py()))
+            size += len(held[-1][0])
             if size >= _AT_ONCE:
-                found += zip(held, *zip(*tokenizer.encode(held, spans)))
-                held, spans, size = [], [], 0
-        if held:
-            found += zip(held, *zip(*tokenizer.encode(held, spans)))
-        texts, ids, masks = zip(*found) if found else ((), (), ())
-        columns = [pa.array(texts, pa.string()), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))]
-        return pa.StructArray.from_arrays(columns, names=["text", "token_ids", "loss_mask"])
+                found.append(encoded(held))
+                held, size = [], 0
+        return pa.concat_arrays([*found, encoded(held)])
 
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    # Spark would run a deterministic function once for each column that is taken from its result.
     named = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     unnamed = turns.where("conv_id IS NULL").select("conv_id", F.array(turn).alias("turns"))
-    return named.union(unnamed).select("conv_id", formatted("turns").alias("found")).select("conv_id", "found.*")
+    return named.union(unnamed).select("conv_id", formatted.asNondeterministic()("turns").alias("found")).select("conv_id", "found.*")
 
 
 def read_conversations(formatted: DataFrame, definition: str, *keep: str) -> DataFrame:
@@ -134,4 +137,4 @@ def read_conversations(formatted: DataFrame, definition: str, *keep: str) -> Dat
         rows = zip(texts, ids, masks)
         return pa.array([{"turns": parsed(t.as_py()), "learned": tokenizer.learned(i.as_py(), m.as_py())} for t, i, m in rows], kinds)
 
-    return formatted.select("conv_id", read("text", "token_ids", "loss_mask").alias("found"), *keep).select("conv_id", "found.*", *keep)
+    return formatted.select("conv_id", read.asNondeterministic()("text", "token_ids", "loss_mask").alias("found"), *keep).select("conv_id", "found.*", *keep)
