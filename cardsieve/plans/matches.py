@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.labels import sanitize, with_vendor_from_table
-from cardsieve.operators.matching import changed_listings, count_matches, flagged_share, hits_by_pair, match_watchlist
+from cardsieve.operators.matching import changed_listings, count_matches, flagged_share, hits_by_pair, match_watchlist, matched_distinct
+from cardsieve.operators.networks import fraud_networks
 from cardsieve.operators.reports import (
     approx_distinct_cards_by_state,
     duplicate_pairs,
@@ -19,8 +20,9 @@ from cardsieve.operators.reports import (
     top_shared_ips,
 )
 from cardsieve.operators.rings import card_rings
+from cardsieve.operators.slips import cards_near_listed
 from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, FEED_ROWS_CTE, MATCHES_CTE, WILDCARD_VENDOR_CASE
-from cardsieve.schemas import CARD, STATE, VENDOR
+from cardsieve.schemas import CARD, IP, STATE, VENDOR
 from cardsieve.sources.feed import check_feed, parse_feed_lines
 from cardsieve.sources.tables import read_table
 
@@ -274,3 +276,57 @@ WITH {FEED_ROWS_CTE}, sanitized AS (
 SELECT credit_card_number, ipv4, state, vendor, CASE WHEN new THEN 'added' ELSE 'removed' END AS change
 FROM held WHERE old <> new
 """
+
+
+def cards_near_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Used card numbers that only a keying slip, a space or a hyphen keeps off the watchlist."""
+    return cards_near_listed(read_table(spark, tables_dir, "card_txns"), read_table(spark, tables_dir, "watchlist"))
+
+
+CARDS_NEAR_WATCHLIST_SQL = r"""
+WITH listed AS (
+    SELECT DISTINCT credit_card_number AS listed_card_number,
+           regexp_replace(credit_card_number, '[\t\n\x0B\f\r\x85\p{Z}-]', '', 'g') AS b FROM watchlist
+), used AS (
+    SELECT credit_card_number, count(*) AS n_transactions,
+           regexp_replace(credit_card_number, '[\t\n\x0B\f\r\x85\p{Z}-]', '', 'g') AS a
+    FROM card_txns WHERE credit_card_number NOT IN (SELECT credit_card_number FROM watchlist WHERE credit_card_number IS NOT NULL)
+    GROUP BY credit_card_number
+), near AS (
+    -- Damerau-Levenshtein distance counts a swap of neighbours as one step.
+    SELECT credit_card_number, listed_card_number, n_transactions
+    FROM used JOIN listed ON abs(length(a) - length(b)) <= 1 AND damerau_levenshtein(a, b) <= 1
+    WHERE regexp_full_match(a, '[0-9]+') AND regexp_full_match(b, '[0-9]+')
+)
+SELECT credit_card_number, listed_card_number, n_transactions,
+       (SELECT count(*) FROM card_txns t WHERE t.credit_card_number = near.credit_card_number AND t.ipv4 IN
+            (SELECT ipv4 FROM watchlist w WHERE w.credit_card_number = near.listed_card_number AND w.ipv4 IS NOT NULL)) AS n_listed_ip
+FROM near
+"""
+
+
+def networks_of_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest IP networks in which at least five different cards were caught."""
+    sanitized, watchlist = _inputs(spark, tables_dir)
+    return fraud_networks(matched_distinct(sanitized, watchlist, [CARD, IP]))
+
+
+#: Networks of each length from 32 to 8, less the addresses of those already reported.
+FRAUD_NETWORKS_SQL = f"""
+WITH RECURSIVE {MATCHES_CTE}, caught AS (
+    SELECT DISTINCT credit_card_number AS card,
+           (TRY_CAST(split_part(ipv4, '.', 1) AS BIGINT) << 24) + (TRY_CAST(split_part(ipv4, '.', 2) AS BIGINT) << 16)
+             + (TRY_CAST(split_part(ipv4, '.', 3) AS BIGINT) << 8) + TRY_CAST(split_part(ipv4, '.', 4) AS BIGINT) AS address
+    FROM matches
+    WHERE regexp_full_match(ipv4, '(25[0-5]|2[0-4]\\d|1\\d\\d|[1-9]?\\d)(\\.(25[0-5]|2[0-4]\\d|1\\d\\d|[1-9]?\\d)){{3}}') AND ipv4 <> '0.0.0.0'
+), steps AS (
+    SELECT 33 AS p, card, address, NULL::BIGINT AS n_cards FROM caught
+    UNION ALL
+    SELECT p, card, address, CASE WHEN n >= 5 THEN n END FROM (
+        SELECT p - 1 AS p, card, address,
+               len(list_distinct(list(card) OVER (PARTITION BY address >> (33 - p)))) AS n
+        FROM steps WHERE n_cards IS NULL AND p > 8)
+)
+SELECT DISTINCT concat_ws('.', base >> 24, (base >> 16) & 255, (base >> 8) & 255, base & 255) || '/' || p AS network, n_cards
+FROM (SELECT p, n_cards, (address >> (32 - p)) << (32 - p) AS base FROM steps WHERE n_cards IS NOT NULL)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.masking import mask_card
+from cardsieve.operators.anonymity import anonymous_rows
 from cardsieve.operators.export import masked_export
 from cardsieve.operators.labels import sanitize
 from cardsieve.operators.matching import count_matches, flag_listed, match_watchlist
@@ -140,6 +141,48 @@ FROM sanitized t WHERE vendor IS NOT NULL
 """
 
 
+def export_anonymous(transactions: DataFrame, watchlist: DataFrame, out_dir: str) -> DataFrame:
+    """Write the transactions that can be handed to outsiders to ``out_dir/anonymous_parquet``, and report how many are withheld.
+
+    No row can be traced to fewer than ten cards (see :func:`~cardsieve.operators.anonymity.anonymous_rows`).
+    """
+    released, withheld = anonymous_rows(flag_listed(transactions, watchlist))
+    print(f"transactions withheld: {withheld}")
+    path = f"{out_dir.rstrip('/')}/anonymous_parquet"
+    released.write.mode("overwrite").parquet(path)
+    return read_parquet(transactions.sparkSession, path, released.schema)
+
+
+def anonymous_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored recognised transactions as outside researchers get them."""
+    sanitized = sanitize(read_table(spark, tables_dir, "card_txns"))
+    return export_anonymous(sanitized, read_table(spark, tables_dir, "watchlist"), new_run_dir(spark, "anonymous_export"))
+
+
+def _level_sql(level: int, shown: str, hidden: str) -> str:
+    """Rows that earlier levels left, with the number of cards among those alike in ``shown``."""
+    return f"""level_{level} AS (
+    SELECT * EXCLUDE n_cards, len(list_distinct(list(credit_card_number) OVER (PARTITION BY {shown}))) AS n_cards
+    FROM level_{level - 1} WHERE n_cards < 10
+), released_{level} AS (
+    SELECT * REPLACE ({hidden}), {level}::BIGINT AS level FROM level_{level} WHERE n_cards >= 10
+)"""
+
+
+ANONYMOUS_EXPORT_SQL = f"""
+WITH level_0 AS (
+    SELECT credit_card_number, {MASK_EXPR} AS masked_card_number, ipv4, state, {DEFAULT_VENDOR_CASE} AS vendor, 0 AS n_cards,
+           EXISTS (SELECT 1 FROM watchlist w WHERE w.credit_card_number = t.credit_card_number AND w.ipv4 = t.ipv4) AS on_watchlist
+    FROM card_txns t WHERE vendor IS NOT NULL
+), {_level_sql(1, "masked_card_number, ipv4, state, vendor", "ipv4 AS ipv4")},
+{_level_sql(2, "masked_card_number, state, vendor", "NULL AS ipv4")},
+{_level_sql(3, "state, vendor", "NULL AS ipv4, NULL AS masked_card_number")},
+{_level_sql(4, "vendor", "NULL AS ipv4, NULL AS masked_card_number, NULL AS state")}
+SELECT masked_card_number, ipv4, state, vendor, on_watchlist, level
+FROM (FROM released_1 UNION ALL FROM released_2 UNION ALL FROM released_3 UNION ALL FROM released_4)
+"""
+
+
 def screen_table_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole screening job over the stored tables; returns the masked export rows."""
     out = new_run_dir(spark, "screen_table_batch")

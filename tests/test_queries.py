@@ -34,6 +34,8 @@ EXACT = [
     (matches.top_shared_ips_query, matches.TOP_SHARED_IPS_SQL),
     (matches.fraud_rings, matches.FRAUD_RINGS_SQL),
     (matches.rescreen_history, matches.RESCREENED_SQL),
+    (matches.cards_near_watchlist, matches.CARDS_NEAR_WATCHLIST_SQL),
+    (matches.networks_of_fraud, matches.FRAUD_NETWORKS_SQL),
     (exports.masked_export_query, exports.MASKED_EXPORT_SQL),
     (exports.masked_projection_query, exports.MASKED_PROJECTION_SQL),
     (exports.export_byte_total, exports.EXPORT_BYTE_TOTAL_SQL),
@@ -43,7 +45,9 @@ EXACT = [
     (ingest.validate_watchlist_lines, ingest.INVALID_FEED_LINES_SQL),
     (ingest.redelivered_transaction_files, ingest.REDELIVERED_FILES_SQL),
     (landing.load_landed_transactions, landing.LOADED_TRANSACTIONS_SQL),
+    (landing.daily_fraud_trend, landing.DAILY_TREND_SQL),
     (outputs.flagged_export, outputs.FLAGGED_EXPORT_SQL),
+    (outputs.anonymous_export, outputs.ANONYMOUS_EXPORT_SQL),
     (outputs.quarantine_transaction_lines_query, ingest.QUARANTINED_LINES_SQL),
     (outputs.write_matches_csv, outputs.WRITTEN_MATCHES_SQL),
     (outputs.write_state_report_csv, outputs.WRITTEN_STATE_REPORT_SQL),
