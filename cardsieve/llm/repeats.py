@@ -85,6 +85,15 @@ def regions(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _heads(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, with zeros after the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    head = np.zeros(len(data), np.uint64)
+    for i in range(8):
+        head = head << np.uint64(8) | padded[i : len(data) + i]
+    return head
+
+
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes of ``data`` in the order of their first ``depth`` bytes at least.
 
@@ -92,20 +101,19 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     the ranks of the suffixes h further on, and only those still tied are looked at again.
     """
     size = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    head = np.zeros(size, np.uint64)
-    for i in range(8):
-        head = head << np.uint64(8) | padded[i : size + i]
-    order = np.argsort(head)
-    new = np.concatenate(([True], head[order][1:] != head[order][:-1]))
-    rank = np.empty(size + 1, np.int64)
+    head = _heads(data)
+    # Places fit 32 bits, which halves the memory that sorting moves around.
+    order = np.argsort(head).astype(np.int32)
+    head = head[order]
+    new = np.concatenate(([True], head[1:] != head[:-1]))
+    rank = np.empty(size + 1, np.int32)
     rank[size] = -1
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(size), 0))
-    tied = np.flatnonzero(~new | ~np.concatenate((new[1:], [True])))
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(size, dtype=np.int32), 0))
+    tied = np.flatnonzero(~new | ~np.concatenate((new[1:], [True]))).astype(np.int32)
     step = 8
     while step < depth and len(tied):
         some = order[tied]
-        key = rank[some] * (size + 1) + rank[np.minimum(some + step, size)] + 1
+        key = rank[some].astype(np.int64) * (size + 1) + rank[np.minimum(some + step, size)] + 1
         inner = np.argsort(key)
         some, key = some[inner], key[inner]
         order[tied] = some
@@ -124,27 +132,27 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     the suffix shares exactly one byte less. So only the others are compared.
     """
     size = len(data)
-    before = np.full(size, -1)
+    before = np.full(size, -1, np.int32)
     before[order[1:]] = order[:-1]
     follows = np.zeros(size, bool)
     follows[1:] = (before[1:] > 0) & (before[:-1] >= 0) & (before[1:] == before[:-1] + 1) & (data[:-1] == data[before[:-1]])
     ask = np.flatnonzero(~follows)
     shared = np.zeros(size, np.int64)
-    padded = np.concatenate([data.astype(np.int16), np.full(8, -1, np.int16)])
-    open_ = ask[before[ask] >= 0]
     # A run of followers needs its first suffix's full length: the threshold plus the run.
     need = np.full(size, most)
     need[ask] += np.diff(np.concatenate((ask, [size])))
-    while len(open_):
-        a, b = open_ + shared[open_], before[open_] + shared[open_]
-        same = (np.maximum(a, b) < size) & (padded[np.minimum(a, size)] == padded[np.minimum(b, size)])
-        for _ in range(7):
-            open_, a, b = open_[same], a[same] + 1, b[same] + 1
-            shared[open_] += 1
-            same = (np.maximum(a, b) < size) & (padded[np.minimum(a, size)] == padded[np.minimum(b, size)])
-        open_ = open_[same]
-        shared[open_] += 1
-        open_ = open_[shared[open_] < need[open_]]
+    ask = ask[before[ask] >= 0]
+    head, here, there, stop = _heads(data), ask, before[ask], ask + need[ask]
+    while len(here):
+        differ = head[here] ^ head[there]
+        last = (differ != 0) | (here + 8 >= stop) | (np.maximum(here, there) + 8 >= size)
+        ends = here[last]
+        for bits in range(0, 64, 8):
+            ends = ends + (differ[last] >> np.uint64(bits) == 0)
+        shared[ask[last]] = ends - ask[last]
+        ask, here, there, stop = ask[~last], here[~last] + 8, there[~last] + 8, stop[~last]
+    # Zeros after the end are no bytes of a suffix.
+    shared = np.minimum(shared, size - np.maximum(np.arange(size), before))
     leader = np.maximum.accumulate(np.where(follows, 0, np.arange(size)))
     return np.maximum(shared[leader] - (np.arange(size) - leader), 0)[order]
 
