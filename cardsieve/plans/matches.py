@@ -21,6 +21,7 @@ from cardsieve.operators.reports import (
 )
 from cardsieve.operators.rings import card_rings
 from cardsieve.operators.slips import cards_near_listed
+from cardsieve.operators.suspects import suspect_cards
 from cardsieve.plans.sql import DEFAULT_VENDOR_CASE, FEED_ROWS_CTE, MATCHES_CTE, WILDCARD_VENDOR_CASE
 from cardsieve.schemas import CARD, IP, STATE, VENDOR
 from cardsieve.sources.feed import check_feed, parse_feed_lines
@@ -330,3 +331,9 @@ WITH RECURSIVE {MATCHES_CTE}, caught AS (
 SELECT DISTINCT concat_ws('.', base >> 24, (base >> 16) & 255, (base >> 8) & 255, base & 255) || '/' || p AS network, n_cards
 FROM (SELECT p, n_cards, (address >> (32 - p)) << (32 - p) AS base FROM steps WHERE n_cards IS NOT NULL)
 """
+
+
+def tied_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recognised cards not caught yet, scored by how closely shared addresses tie them to caught ones."""
+    sanitized, watchlist = _inputs(spark, tables_dir)
+    return suspect_cards(sanitized, matched_distinct(sanitized, watchlist, [CARD]))

@@ -64,6 +64,9 @@ REJECTED_LINES = StructType(
         StructField("n_fields", LongType(), True),
     ]
 )
+CARD_ALERTS = StructType(
+    [*SANITIZED, StructField("file_name", StringType(), True), StructField("line_no", LongType(), True)]
+)
 
 # Stored tables, by the name they carry in a tables folder (one Parquet dataset each).
 TABLES = {

@@ -3,7 +3,7 @@
 Landed files are read as a stream of whole files (each file a row, cut into numbered lines),
 parsed, labelled and matched against the watchlist. The screening stream loads and measures the
 watchlist for each micro-batch, so a refreshed watchlist applies from the next batch on; the
-running counts keep the watchlist they started with. Progress and aggregation state live in the
+running counts and the card alerts keep the watchlist they started with. Progress and aggregation state live in the
 checkpoint folder, so a stopped query resumes where it left off and every landed file is
 processed exactly once.
 
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators.labels import sanitize
 from cardsieve.operators.matching import WatchlistJoin, match_watchlist, resolve_join
-from cardsieve.schemas import REJECTED_LINES, SANITIZED
+from cardsieve.schemas import CARD, CARD_ALERTS, IP, REJECTED_LINES, SANITIZED, STATE, VENDOR
 from cardsieve.sources.landed import (
     landed_path,
     parse_transaction_lines,
@@ -34,9 +34,9 @@ from cardsieve.sources.landed import (
 def landed_file_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of ``file_name, line_no, value`` rows from whole text files landing under ``landing_dir``.
+    """A stream of ``file_name, line_no, value, landed_at`` rows from whole text files landing under ``landing_dir``.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds the files per micro-batch.
+    ``landed_at`` is the time the file was last written. Files are taken oldest first; ``max_files_per_trigger`` bounds the files per micro-batch.
     """
     reader = (
         spark.readStream.format("text")
@@ -47,8 +47,9 @@ def landed_file_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir).select("value", landed_path().alias("file_name"))
-    return split_whole_files(files)
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    files = reader.load(landing_dir).select("value", landed_path().alias("file_name"), landed_at)
+    return split_whole_files(files, keep=("landed_at",))
 
 
 def _start(df_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -134,3 +135,42 @@ def read_stream_counts(spark: SparkSession, counts_dir: str, by: Sequence[str])
     published = spark.read.parquet(counts_dir)
     latest = published.groupBy(*by).agg(F.max_by("count", "batch").alias("count"))
     return latest.select(*by, F.col("count").cast("long"))
+
+
+def start_card_alert_stream(
+    lines: DataFrame,
+    watchlist: DataFrame,
+    alerts_dir: str,
+    checkpoint_dir: str,
+    join: WatchlistJoin | bool | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append one alert per card to ``alerts_dir``, the first time the watchlist catches the card.
+
+    ``lines`` is a stream of ``file_name, line_no, value, landed_at`` in which files come whole and
+    in landing order, as from :func:`landed_file_stream`. An alert names the line that caught the
+    card: the first such line of the earliest file.
+
+    The state holds each caught card with the times of the first and the last micro-batch that
+    caught it, so it never has more rows than the watchlist has cards. A card is new while both
+    are the same. A batch that is run again after a failure keeps its time, and raises the same
+    alerts in place of its earlier attempt's. Read them with :func:`read_stream_alerts`.
+    """
+    transactions = sanitize(parse_transaction_lines(lines, keep=("landed_at", "file_name", "line_no")))
+    caught = match_watchlist(transactions, watchlist, dedupe=True, join=resolve_join(watchlist, join))
+    cards = caught.withColumn("batch_time", F.current_timestamp()).groupBy(CARD).agg(
+        F.min(F.struct("landed_at", "file_name", "line_no", IP, STATE, VENDOR)).alias("first"),
+        F.min("batch_time").alias("first_caught"),
+        F.max("batch_time").alias("last_caught"),
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("first_caught = last_caught").select(CARD, "first.*").select(*CARD_ALERTS.fieldNames())
+        new.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+
+    return _start(cards.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir, available_now)
+
+
+def read_stream_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """All alerts raised so far by :func:`start_card_alert_stream`, one per card."""
+    return spark.read.schema(CARD_ALERTS).parquet(alerts_dir).select(*CARD_ALERTS.fieldNames())

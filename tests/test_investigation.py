@@ -8,11 +8,14 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.operators.anonymity import LEVELS, anonymous_rows
 from cardsieve.operators.networks import fraud_networks
 from cardsieve.operators.slips import cards_near_listed, slips_of
+from cardsieve.operators.suspects import suspect_cards
 from cardsieve.operators.trends import daily_trend
 from tests.conftest import TXN_SCHEMA, WATCHLIST_SCHEMA, bag, rows_of
 
@@ -89,3 +92,38 @@ def test_daily_trend(spark):
     df = spark.createDataFrame(rows, "credit_card_number string, ipv4 string, day date")
     assert rows_of(daily_trend(df, spark.createDataFrame(listed, WATCHLIST_SCHEMA))) == bag(expected)
     assert daily_trend(df.limit(0), spark.createDataFrame(listed, WATCHLIST_SCHEMA)).count() == 0
+
+
+def _exact_suspects(rows, caught):
+    """The scores as the solution of their linear equations, and the caught neighbours as sets."""
+    ties = sorted({(card, ip) for card, ip, _ in rows if ip not in (None, "", "0.0.0.0")})
+    cards, addresses = sorted({c for c, _ in ties}), sorted({a for _, a in ties})
+    uses = np.zeros((len(cards), len(addresses)))
+    for card, ip in ties:
+        uses[cards.index(card), addresses.index(ip)] = 1
+    step = (uses / uses.sum(axis=0)) @ (uses / uses.sum(axis=1, keepdims=True)).T
+    own = np.array([card in caught for card in cards], float)
+    score = np.linalg.solve(np.eye(len(cards)) - 0.5 * step, 0.5 * own)
+    near = (uses @ uses.T > 0) @ own
+    return {card: (score[i], near[i]) for i, card in enumerate(cards) if not own[i] and score[i] > 1e-15}
+
+
+def test_suspects(spark):
+    rng = random.Random(6)
+    rows = [(f"card {rng.randrange(90)}", f"10.0.0.{rng.randrange(70)}", "CA") for _ in range(150)]
+    rows += [(f"gateway {i}", ip, "CA") for i in range(40) for ip in ("10.0.0.1", "10.0.0.2")[: 1 + i % 2]]
+    rows += [(f"chain {i:02}", f"10.1.0.{i + j}", "CA") for i in range(12) for j in (0, 1)]
+    rows += [("far 1", "10.2.0.1", "CA"), ("far 2", "10.2.0.1", None), ("alone", "10.3.0.1", "CA")]
+    rows += [(card, ip, "CA") for card in ("card 1", "no host") for ip in ("", "0.0.0.0", None)]
+    caught = ["chain 00", "gateway 1", "gateway 3", "alone", "never used", *(f"card {i}" for i in range(0, 90, 9))]
+    expected = _exact_suspects(rows, caught)
+    found = suspect_cards(spark.createDataFrame(rows * 2, TXN_SCHEMA), spark.createDataFrame([(c,) for c in [*caught, None, *caught]], "credit_card_number string"))
+    found = {r["credit_card_number"]: (r["score"], r["n_caught"]) for r in found.collect()}
+    assert found.keys() == expected.keys() and "chain 11" in found and "far 1" not in found
+    for card, (score, near) in expected.items():
+        assert found[card] == (pytest.approx(score, rel=1e-3), near)
+
+
+def test_no_suspects_without_caught_cards(spark):
+    rows = spark.createDataFrame([("a", "10.0.0.1", "CA"), ("b", "10.0.0.1", "CA")], TXN_SCHEMA)
+    assert suspect_cards(rows, rows.select("credit_card_number").limit(0)).count() == 0

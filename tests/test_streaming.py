@@ -4,15 +4,20 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cardsieve.operators.labels import sanitize
 from cardsieve.operators.matching import count_matches, match_watchlist
 from cardsieve.sources.landed import read_transactions
 from cardsieve.streaming.screen import (
+    landed_file_stream,
+    read_stream_alerts,
     read_stream_counts,
     read_stream_matches,
     read_stream_quarantine,
+    start_card_alert_stream,
     start_match_count_stream,
     start_screening_stream,
 )
@@ -78,6 +83,30 @@ def test_count_stream_resumes(spark, tmp_path, broadcast):
     assert dict(expected) == {"CA": 4, "TX": 2, "NV": 1}
 
 
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffle"])
+def test_each_card_is_alerted_once(spark, tmp_path, broadcast):
+    landing, watchlist = tmp_path / "landing", spark.createDataFrame(WATCHLIST, WATCHLIST_SCHEMA)
+    alerts, checkpoint = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
+
+    def run(per_batch):
+        lines = landed_file_stream(spark, str(landing), per_batch)
+        _run(start_card_alert_stream(lines, watchlist, alerts, checkpoint, join=broadcast))
+        found = read_stream_alerts(spark, alerts).collect()
+        return bag((r["credit_card_number"], r["state"], r["vendor"], r["file_name"].rsplit("/", 1)[1], r["line_no"]) for r in found)
+
+    # The file that landed first has the later name.
+    _land(landing, {"z.csv": "x,y\n4000000000000002,10.0.0.9,CA\n4000000000000002,10.0.0.1,WA\n4000000000000002,10.0.0.1,CA\n"})
+    os.utime(landing / "z.csv", (1_700_000_000, 1_700_000_000))
+    _land(landing, {"a.csv": WAVE_ONE["a.csv"]})
+    first = [("4000000000000002", "WA", "visa", "z.csv", 3)]
+    assert run(None) == first
+    _land(landing, WAVE_TWO | {"b.csv": WAVE_ONE["b.csv"]})
+    both = bag([*first, ("340000000000009", "TX", "amex", "b.csv", 1)])
+    assert run(1) == both
+    _land(landing, {"d.csv": WAVE_ONE["a.csv"] + WAVE_ONE["b.csv"]})
+    assert run(None) == both
+
+
 def test_refreshed_watchlist_applies_from_the_next_batch(spark, tmp_path):
     landing, listed = tmp_path / "landing", spark.createDataFrame(WATCHLIST[1:2], WATCHLIST_SCHEMA)
     paths = [str(tmp_path / p) for p in ("matches", "quarantine", "checkpoint")]
