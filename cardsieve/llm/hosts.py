@@ -18,8 +18,10 @@ from cardsieve.sources.tables import read_table
 
 #: The share of a host's trust that it passes on in each step.
 DAMPING = 0.85
-#: Steps of propagation; what is left unspread after them is under 0.85 ** 12, a seventh.
-STEPS = 12
+#: Propagation ends when a step moves less than this share of all weight and reaches no new host.
+TOLERANCE = 1e-3
+#: Steps between two looks at what is still moving; each look saves the weights.
+_STEPS_AT_ONCE = 4
 #: A host is blocked when its distrust is over this many times its trust.
 BLOCK_RATIO = 2.0
 
@@ -81,20 +83,30 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
-    """(host, weight): what personalised PageRank makes of ``seeds`` (host, weight) along ``links`` (source, target, n)."""
-    out = links.groupBy("source").agg(F.sum("n").alias("all"))
-    shares = saved(links.join(out, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share")), "host-links")
-    weights = seeds
-    for step in range(1, steps + 1):
-        moved = weights.join(shares, weights["host"] == shares["source"]).select(
-            F.col("target").alias("host"), (DAMPING * F.col("weight") * F.col("share")).alias("weight")
-        )
-        kept = seeds.select("host", ((1 - DAMPING) * F.col("weight")).alias("weight"))
-        weights = moved.union(kept).groupBy("host").agg(F.sum("weight").alias("weight"))
-        if step % 4 == 0:
-            weights = saved(weights, "host-weights")
-    return weights
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """(kind, host, weight): what personalised PageRank makes of ``seeds`` (kind, host, weight).
+
+    ``links`` are (kind, source, target, n); each kind of weight follows its own links, and all kinds
+    are spread together. A host is reached however many links lie between it and the seeds.
+    """
+    out = links.groupBy("kind", "source").agg(F.sum("n").alias("all"))
+    shares = links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("n") / F.col("all")).alias("share"))
+    shares = saved(shares, "host-links")
+    weights = seeds.select("kind", "host", ((1 - DAMPING) * F.col("weight")).alias("weight")).withColumn("moving", F.col("weight"))
+    weights = saved(weights, "host-weights")
+    hosts, start = weights.agg(F.count(F.lit(1)), F.sum("moving")).first()
+    while hosts:
+        for _ in range(_STEPS_AT_ONCE):
+            moved = DAMPING * F.col("moving") * F.col("share")
+            arrived = weights.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), moved.alias("weight"), moved.alias("moving"))
+            stayed = weights.select("kind", "host", "weight", F.lit(0.0).alias("moving"))
+            weights = arrived.union(stayed).groupBy("kind", "host").agg(F.sum("weight").alias("weight"), F.sum("moving").alias("moving"))
+        weights = saved(weights, "host-weights")
+        before = hosts
+        hosts, moving = weights.agg(F.count(F.lit(1)), F.sum("moving")).first()
+        if hosts == before and moving <= tolerance * start:
+            break
+    return weights.drop("moving")
 
 
 def judged_pages(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, ratio: float = BLOCK_RATIO) -> DataFrame:
@@ -111,11 +123,11 @@ def judged_pages(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, rati
         F.count_if(F.col("fit.verdict") == "allow").alias("allowed"), F.count_if(F.col("fit.verdict") == "block").alias("blocked")
     )
     by_host = saved(by_host, "host-verdicts")
-    trust = spread(links, by_host.where("allowed > 0").select("host", F.col("allowed").alias("weight")))
-    back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    distrust = spread(back, by_host.where("blocked > 0").select("host", F.col("blocked").alias("weight")))
-    bad = trust.withColumnRenamed("weight", "trust").join(distrust.withColumnRenamed("weight", "distrust"), "host", "right")
-    bad = bad.where(F.col("distrust") > ratio * F.coalesce("trust", F.lit(0.0))).select("host", F.lit(True).alias("bad"))
+    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n")
+    seeds = by_host.select(F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "weight"), "host")
+    reached = spread(links.select(F.lit("trust").alias("kind"), "source", "target", "n").union(back), seeds.where("weight > 0"))
+    of = {kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("weight"))), F.lit(0.0)) for kind in ("trust", "distrust")}
+    bad = reached.groupBy("host").agg((of["distrust"] > ratio * of["trust"]).alias("bad")).where("bad")
     return placed.join(bad, "host", "left").select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", F.when(F.col("bad"), "block").otherwise("allow")).alias("verdict")
     )

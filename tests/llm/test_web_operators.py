@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 
 from cardsieve.llm import archives, hosts
@@ -62,3 +65,32 @@ def test_rules_and_links_decide(spark):
         (8, "alone.net", "/", None, "allow"), (8, "alone.net", "/", None, "allow"), (9, "notexample.org", "/es/1", "org/", "allow"),
     ]
     assert hosts.judged_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_weights_match_pagerank(spark):
+    """Weights as the solution of PageRank's equations, on random links and a chain of 30 hosts."""
+    rng = random.Random(8)
+    links = {(rng.randrange(30), rng.randrange(30)): rng.randrange(1, 5) for _ in range(70)} | {(i, i + 1): 1 for i in range(40, 70)}
+    seeds = {0: 3.0, 5: 1.0, 40: 2.0}
+    moves = np.zeros((71, 71))
+    for (source, target), n in links.items():
+        moves[target, source] = n / sum(m for (s, _), m in links.items() if s == source)
+    start = np.array([seeds.get(i, 0.0) for i in range(71)])
+    exact = np.linalg.solve(np.eye(71) - hosts.DAMPING * moves, (1 - hosts.DAMPING) * start)
+    rows = [(kind, str(s), str(t), n) for kind in ("a", "b") for (s, t), n in links.items()]
+    found = hosts.spread(
+        spark.createDataFrame(rows, "kind string, source string, target string, n long"),
+        spark.createDataFrame([("a", str(h), w) for h, w in seeds.items()] + [("b", "40", 1.0)], "kind string, host string, weight double"),
+    ).collect()
+    weights = {int(r["host"]): r["weight"] for r in found if r["kind"] == "a"}
+    assert weights.keys() == {i for i in range(71) if exact[i] > 0} and 70 in weights
+    assert sum(abs(weights[i] - exact[i]) for i in weights) < hosts.TOLERANCE * sum(seeds.values())
+    assert {int(r["host"]) for r in found if r["kind"] == "b"} == set(range(40, 71))
+
+
+def test_distant_hosts_are_judged(spark):
+    """A host twenty links before a blocked one is blocked too."""
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">x</a>') for i in range(19)]
+    pages += [(19, "http://h19.net/", '<a href="http://x.com/">x</a>'), (20, "http://x.com/de/1", None), (21, "http://other.net/", "")]
+    found = hosts.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {i: "allow" if i == 21 else "block" for i in range(22)}
