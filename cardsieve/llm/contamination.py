@@ -7,8 +7,10 @@ blocks as long as its largest items. The MinHash of a block combines those of th
 long, so every shingle is hashed once for all partitions.
 
 A single equal minimum makes a document a candidate. An item's shingles may be spread over
-blocks; what matters is their total share. With 48 minima a contained item is missed with a
-probability under one in a million. Candidates are then checked by exact containment.
+blocks; what matters is their total share. With 48 minima an item of three shingles, the shortest
+that is looked up by minima, is missed with a probability under one in a billion. Items of one or
+two shingles are looked up by the hashes of the shingles themselves, so none is missed. Candidates
+are then checked by exact containment.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ CONTAINED = 0.8
 MINIMA = 48
 #: The smallest block in shingles; partitions double it up to the largest item.
 SMALLEST_BLOCK = 8
+#: Items of up to this many shingles are looked up by each shingle, in a partition of blocks of one.
+FEW_SHINGLES = 2
 #: The filter of item minima: a fixed 4 MB, however many items there are. A full one only lets more candidates through.
 _FILTER_BITS = 25
 _TEXT_CHARS = 1 << 20
@@ -114,17 +118,24 @@ def _keys(minima: np.ndarray, block: int) -> np.ndarray:
 
 def _partition(shingles: int) -> int:
     """The block size of the items of this many shingles."""
-    return max(SMALLEST_BLOCK, 1 << (shingles - 1).bit_length())
+    return 1 if shingles <= FEW_SHINGLES else max(SMALLEST_BLOCK, 1 << (shingles - 1).bit_length())
+
+
+def _known(keys: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Those of ``keys`` that the filter of item keys lets through."""
+    place = keys >> np.uint64(64 - _FILTER_BITS)
+    return keys[(items[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
 
 
 def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for item, text in zip(batch.column("item_id"), batch.column("item_text")):
+        for item, text in zip(batch.column("item"), batch.column("item_text")):
             hashes = np.unique(shingle_hashes(text.as_py()))
             if len(hashes):
                 block = _partition(len(hashes))
-                keys = _keys(_minima(hashes).min(axis=1, keepdims=True), block).ravel().view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(keys), pa.int64()), pa.array([block] * len(keys)), pa.array(keys)], names=["item_id", "block", "key"])
+                keys = _mixed(hashes) if block == 1 else _keys(_minima(hashes).min(axis=1, keepdims=True), block).ravel()
+                keys = keys.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(keys), pa.int64()), pa.array([block] * len(keys)), pa.array(keys)], names=["item", "block", "key"])
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
@@ -141,14 +152,14 @@ def _document_keys(text: str, blocks: list[int], items: np.ndarray) -> np.ndarra
     """The document's keys that some item may have."""
     hashes = shingle_hashes(text)
     found = []
-    if len(hashes):
+    if len(hashes) and 1 in blocks:
+        found.append(_known(_mixed(hashes), items))
+    if len(hashes) and max(blocks) > 1:
         block = SMALLEST_BLOCK
         minima = _minima(hashes)
         while True:
             if block in blocks:
-                keys = _keys(minima, block).ravel()
-                place = keys >> np.uint64(64 - _FILTER_BITS)
-                found.append(keys[(items[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)])
+                found.append(_known(_keys(minima, block).ravel(), items))
             if block >= max(blocks):
                 break
             minima = _halved(minima)
@@ -162,12 +173,20 @@ def contained_items(documents: DataFrame, items: DataFrame, contained: float = C
     ``documents`` has doc_id and text, ``items`` has item_id and text. Shingles are sets, so
     repeats don't count. An item of fewer than five words is one shingle, which only a document
     of just these words has. Rows with a NULL text or without words are in no result; repeated
-    rows give one result.
+    rows give one result. Items and documents without an id are searched like all others, and
+    have a NULL id in the result.
     """
-    wanted = items.select(F.col("item_id").cast("long"), F.col("text").alias("item_text")).where("item_id IS NOT NULL AND item_text IS NOT NULL").distinct()
-    keys = saved(wanted.mapInArrow(_item_keys, "item_id long, block long, key long"), "item-keys")
+    return _contained(documents, items, contained).drop("content").distinct()
+
+
+def _contained(documents: DataFrame, items: DataFrame, contained: float) -> DataFrame:
+    """As :func:`contained_items`, with ``content``, a hash of the document's text that tells those without an id apart."""
+    wanted = items.select(F.col("item_id").cast("long"), F.col("text").alias("item_text")).where("item_text IS NOT NULL").distinct()
+    # Items of equal hash would only be checked together.
+    wanted = wanted.withColumn("item", F.xxhash64("item_id", "item_text"))
+    keys = saved(wanted.mapInArrow(_item_keys, "item long, block long, key long"), "item-keys")
     blocks = sorted(row["block"] for row in keys.select("block").distinct().collect())
-    none = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
+    none = documents.sparkSession.createDataFrame([], "doc_id long, content long, item_id long, containment double")
     if not blocks:
         return none
     known = _filter(keys)
@@ -181,33 +200,36 @@ def contained_items(documents: DataFrame, items: DataFrame, contained: float = C
     # Declared nondeterministic, the search runs once and isn't repeated for the filter on its result.
     met = documents.select(F.col("doc_id").cast("long"), "text", candidates.asNondeterministic()("text").alias("keys")).where("size(keys) > 0")
     met = saved(met.withColumn("content", F.xxhash64("text")), "item-candidates")
-    pairs = met.select("doc_id", "content", F.explode("keys").alias("key")).join(keys.select("key", "item_id"), "key")
-    pairs = pairs.select("doc_id", "content", "item_id").distinct().join(wanted, "item_id")
+    pairs = met.select("doc_id", "content", F.explode("keys").alias("key")).join(keys.select("key", "item"), "key")
+    pairs = pairs.select("doc_id", "content", "item").distinct().join(wanted, "item")
     by_document = pairs.groupBy("doc_id", "content").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
     texts = met.select("doc_id", "content", "text").dropDuplicates(["doc_id", "content"])
 
+    names, kinds = none.columns, [pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, wanted_here in zip(*batch.columns):
+            for doc, content, text, wanted_here in zip(*batch.columns):
                 inside = np.unique(shingle_hashes(text.as_py()))
                 for item in wanted_here.as_py():
                     shingles = np.unique(shingle_hashes(item["item_text"]))
                     share = np.isin(shingles, inside, assume_unique=True).mean()
                     if share >= contained:
-                        rows.append((doc.as_py(), item["item_id"], float(share)))
+                        rows.append((doc.as_py(), content.as_py(), item["item_id"], float(share)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["doc_id", "item_id", "containment"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
     same = texts["doc_id"].eqNullSafe(by_document["doc_id"]) & (texts["content"] == by_document["content"])
-    checks = texts.join(by_document, same).select(texts["doc_id"], "text", "items")
-    return checks.mapInArrow(checked, none.schema).distinct()
+    checks = texts.join(by_document, same).select(texts["doc_id"], texts["content"], "text", "items")
+    return checks.mapInArrow(checked, none.schema)
 
 
 def without_contamination(documents: DataFrame, items: DataFrame, contained: float = CONTAINED) -> DataFrame:
-    """``documents`` without those that contain an item. Rows without an id stay, since no result can name them."""
-    found = contained_items(documents, items, contained).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those that contain an item. A document is known by its id and its text."""
+    found = _contained(documents, items, contained).select("doc_id", "content").distinct()
+    same = documents["doc_id"].cast("long").eqNullSafe(found["doc_id"]) & (F.xxhash64(documents["text"]) == found["content"])
+    return documents.join(found, same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from cardsieve.llm import contamination, digests, language, personal_data, quality, repeats, simhash, tokens
 from cardsieve.operators.components import connected_components
-from tests.conftest import rows_of
+from tests.conftest import bag, rows_of
 
 DOCUMENTS = "doc_id long, text string, fingerprint string, spans string, language string, content int"
 
@@ -107,14 +107,31 @@ def test_contained_items_match_brute_force(spark):
         return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
     want = sorted((i, k) for i, t in enumerate(texts) for k, x in enumerate(items) if shingles(x) and len(shingles(x) & shingles(t)) / len(shingles(x)) >= 0.8)
+    unnamed = [(i, None) for i, k in want if k == 0]
     tests = spark.createDataFrame(list(enumerate(items)) + [(None, items[0]), (0, items[0])], "item_id long, text string")
     docs = documents(spark, list(enumerate(texts)) + [(1, texts[1])])
     found = contamination.contained_items(docs, tests)
-    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == want
+    assert bag((r["doc_id"], r["item_id"]) for r in found.collect()) == bag(want + unnamed)
     assert {r["doc_id"] for r in contamination.without_contamination(docs, tests).collect()} == set(range(len(texts))) - {i for i, _ in want}
     assert contamination.contained_items(docs, tests.limit(0)).count() == 0
 
 
+def test_short_items_are_never_missed(spark):
+    """Every run of five or six words of a long text is found in it."""
+    words = " ".join(sentences(7, 2, 1500)).split()
+    items = [" ".join(words[i : i + 5 + i % 2]) for i in range(0, len(words) - 6, 2)] + ["none of these words here"]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.contained_items(documents(spark, [(1, " ".join(words))]), tests).collect()
+    assert {r["item_id"] for r in found} == set(range(len(items) - 1))
+
+
+def test_documents_without_id_are_judged_by_their_text(spark):
+    item, clean, other = sentences(8, 3, 40)
+    docs = documents(spark, [(None, f"{clean} {item}"), (None, clean), (None, None), (4, other), (4, item)])
+    tests = spark.createDataFrame([(None, item)], "item_id long, text string")
+    assert rows_of(contamination.without_contamination(docs, tests).select("doc_id", "text")) == bag([(None, clean), (None, None), (4, other)])
+
+
 def test_personal_data_is_found_and_masked(spark):
     texts = {
         1: "mail a.b@x.co_d@y.org, card 4111 1111-1111 1111 or 4111111111111112",
