@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -10,6 +11,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -97,6 +99,23 @@ def test_digests_follow_edits(spark):
     assert all(r["a"] == r["b"] and r["edited"] == 1 for r in found[-2:])
 
 
+@pytest.mark.parametrize("size", [0, 1, 11, 12, 300, 5000])
+def test_digests_match_counted_triplets(size):
+    """The digest of one text among others, from triplets counted one by one."""
+    data = random.Random(size).randbytes(size).hex()[:size].encode()
+    counts = [0] * digests.BUCKETS
+    for triplet in zip(data, data[5:], data[11:]):
+        mixed = 0
+        for byte, factor in zip(triplet, (2654435761, 2246822519, 3266489917)):
+            mixed ^= byte * factor % 2**32
+        counts[mixed * 668265263 % 2**32 >> 24] += 1
+    limits = [sorted(counts)[i] for i in (64, 128, 192)]
+    quarters = [sum(n > limit for limit in limits) for n in counts]
+    packed = bytes(sum(q << 2 * i for i, q in enumerate(quarters[at : at + 4])) for at in range(0, 256, 4))
+    digest = digests._digests(pa.array([b"before", data, b"", b"after" * 9]))[1]
+    assert digest[2:] == packed.hex() and int(digest[:2], 16) == min(int(math.log2(size + 1) * 8), 255)
+
+
 def test_contained_items_match_brute_force(spark):
     items = sentences(4, 10, 30) + ["only three words", "", None, sentences(5, 1, 3)[0] * 3]
     long = sentences(6, 8, 4000)
