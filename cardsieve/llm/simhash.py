@@ -89,7 +89,8 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Dat
             f"(word ^ {bit('flip')} ^ {bit('(flip ^ syndrome)')}) + shiftleft(CAST(half AS long), 32) AS anchor",
         )
     )
-    return homes.join(near, "anchor").where(f"a < b AND bit_count(a ^ b) <= {max_bits}").select("a", "b").distinct()
+    # Spark's size estimate ignores that near is sixteen times its input, so without the hint it may be broadcast.
+    return homes.join(near.hint("merge"), "anchor").where(f"a < b AND bit_count(a ^ b) <= {max_bits}").select("a", "b").distinct()
 
 
 def _fingerprinted(documents: DataFrame, width: int) -> DataFrame:

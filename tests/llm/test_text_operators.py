@@ -64,6 +64,11 @@ def test_anchors_find_every_close_pair(spark):
     assert set(map(tuple, simhash.close_fingerprints(spark.createDataFrame([(x,) for x in signed], "f long")).collect())) == close
 
 
+def test_anchors_are_never_broadcast(spark, capsys):
+    simhash.close_fingerprints(spark.range(100)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_near_duplicate_components_match_brute_force(spark):
     base = sentences(1, 12, 300)
     texts = [None, "", " \n", "one two", "One\tTWO", *base, *base[:4], *(t + " tail" for t in base[:6]), *(t.replace("a", "a", 1).upper() for t in base[:3])]
