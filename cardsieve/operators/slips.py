@@ -39,6 +39,18 @@ def slips_of(number: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(number)), at)))
 
 
+def within_a_slip(numbers: DataFrame, listed: DataFrame) -> DataFrame:
+    """``numbers`` with each ``listed_card_number`` that their column ``_number`` is at most one slip away from.
+
+    The cards of ``listed`` are few but grow to many slips, so they are dealt over all tasks first.
+    """
+    bare = listed.select(F.col(CARD).alias(LISTED), bare_number(F.col(CARD)).alias("_bare")).where("_bare IS NOT NULL")
+    dealt = bare.repartition(int(bare.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slips = dealt.select(LISTED, F.explode(slips_of(F.col("_bare"))).alias("_number"))
+    # Spark's size estimate ignores the expansion, so without the hint all slips may be broadcast.
+    return numbers.join(slips.hint("merge"), "_number")
+
+
 def cards_near_listed(transactions: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Used card numbers that are not listed as written, but are one slip away from a listed one.
 
@@ -55,9 +67,7 @@ def cards_near_listed(transactions: DataFrame, watchlist: DataFrame) -> DataFram
     used = uses.groupBy(CARD).agg(F.sum("n").alias("n_transactions"))
     escaped = join_unique(used, listed.withColumn("_listed", F.lit(True)), [CARD], "left", budget).where("_listed IS NULL")
     escaped = escaped.select(CARD, "n_transactions", bare_number(F.col(CARD)).alias("_number")).where("_number IS NOT NULL")
-    slips = listed.select(F.col(CARD).alias(LISTED), bare_number(F.col(CARD)).alias("_bare")).where("_bare IS NOT NULL")
-    slips = slips.select(LISTED, F.explode(slips_of(F.col("_bare"))).alias("_number"))
-    near = saved(escaped.join(slips, "_number").select(CARD, LISTED, "n_transactions"), "near-cards")
+    near = saved(within_a_slip(escaped, listed).select(CARD, LISTED, "n_transactions"), "near-cards")
 
     addresses = watchlist.select(F.col(CARD).alias(LISTED), IP).distinct()
     from_listed = near.join(addresses, LISTED).join(uses, [CARD, IP]).groupBy(CARD, LISTED).agg(F.sum("n").alias("n_listed_ip"))

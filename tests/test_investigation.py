@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.anonymity import LEVELS, anonymous_rows
 from cardsieve.operators.networks import fraud_networks
-from cardsieve.operators.slips import cards_near_listed, slips_of
+from cardsieve.operators.slips import cards_near_listed, slips_of, within_a_slip
 from cardsieve.operators.suspects import suspect_cards
 from cardsieve.operators.trends import daily_trend
 from tests.conftest import TXN_SCHEMA, WATCHLIST_SCHEMA, bag, rows_of
@@ -38,6 +38,14 @@ def test_near_cards(spark):
     assert rows_of(found) == bag([("4000 1234", "40001234", 3, 3), ("40001243", "40001234", 2, 1), ("4000-12345", "40001234", 1, 1)])
 
 
+def test_slips_are_never_broadcast(spark, capsys):
+    numbers = spark.range(40001234, 40001235).selectExpr("CAST(id AS string) AS _number")
+    near = within_a_slip(numbers, spark.range(40001243, 40001246).selectExpr("CAST(id AS string) AS credit_card_number"))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(near) == [("40001234", "40001243"), ("40001234", "40001244")]
+
+
 def test_networks(spark):
     rng = random.Random(3)
     caught = [(f"card {i}", "10.0.0.1") for i in range(2000)]
