@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 
 from cardsieve.llm.tables import as_bytes
 from cardsieve.operators.components import connected_components
+from cardsieve.operators.joins import join_unique
 from cardsieve.plans.runs import saved
 from cardsieve.sources.tables import read_table
 
@@ -119,7 +120,8 @@ def near_duplicate_components(documents: DataFrame, width: int = SHINGLE_WORDS,
     """
     rows = _fingerprinted(documents, width)
     groups = _fingerprint_groups(rows, max_bits)
-    return rows.join(groups, "fingerprint").select(
+    # Copies make the saved rows so small on disk that Spark would broadcast them all; this join never does.
+    return join_unique(rows, groups, ["fingerprint"], "inner").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 

@@ -69,6 +69,11 @@ def test_anchors_are_never_broadcast(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_documents_meet_their_component_without_a_broadcast(spark, capsys):
+    simhash.near_duplicate_components(documents(spark, list(enumerate(sentences(9, 20))))).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out)[0] == "SortMergeJoin"
+
+
 def test_near_duplicate_components_match_brute_force(spark):
     base = sentences(1, 12, 300)
     texts = [None, "", " \n", "one two", "One\tTWO", *base, *base[:4], *(t + " tail" for t in base[:6]), *(t.replace("a", "a", 1).upper() for t in base[:3])]
