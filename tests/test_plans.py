@@ -7,11 +7,13 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import time
 
 import pytest
 
 from cardsieve.operators.labels import sanitize
 from cardsieve.operators.matching import count_matches, match_watchlist
+from cardsieve.plans.runs import saved
 from cardsieve.sources.tables import read_table
 
 
@@ -73,3 +75,18 @@ def test_hot_key_split_plan(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert split.count() == 2000
+
+
+def test_saved_rows_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        return {f for f in disk.getAllFiles().mkString("\n").splitlines() if "shuffle_" in f}
+
+    before = shuffle_files()
+    assert saved(spark.range(1000).repartition(4, "id"), "rows").count() == 1000
+    # Spark removes the files in the background. The count above shuffles a few rows of its own.
+    deadline = time.monotonic() + 20
+    while len(left := {f for f in shuffle_files() - before if os.path.getsize(f) > 1000}) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
